@@ -1,0 +1,231 @@
+"""Reference SQL of the reports, for DuckDB over the landed tables.
+
+Each statement extends the model WITH-clause of ``model_sql`` and states what
+the matching DataFrame report returns; the tests compare the two.
+"""
+
+from aerowx.operators.model_sql import MODEL_CTES
+
+ROUTE_DELAYS_SQL = MODEL_CTES + """
+SELECT origin_airport, destination_airport, AVG(arrival_delay_minutes) AS avg_delay,
+       COUNT(*) AS flight_count
+FROM fct WHERE arrival_delay_minutes > 0
+GROUP BY origin_airport, destination_airport
+"""
+
+TOP_DELAYED_ROUTES_SQL = ROUTE_DELAYS_SQL + """
+ORDER BY avg_delay DESC, origin_airport ASC, destination_airport ASC
+LIMIT 10
+"""
+
+DELAY_BY_WIND_SEVERITY_SQL = MODEL_CTES + """
+SELECT wind_severity_score, AVG(arrival_delay_minutes) AS avg_delay, COUNT(*) AS flight_count
+FROM fct WHERE wind_severity_score IS NOT NULL
+GROUP BY wind_severity_score ORDER BY wind_severity_score
+"""
+
+DELAY_BY_VISIBILITY_SEVERITY_SQL = MODEL_CTES + """
+SELECT visibility_severity_score, AVG(arrival_delay_minutes) AS avg_delay, COUNT(*) AS flight_count
+FROM fct WHERE visibility_severity_score IS NOT NULL
+GROUP BY visibility_severity_score ORDER BY visibility_severity_score
+"""
+
+DELAY_BY_WEATHER_GRID_SQL = MODEL_CTES + """
+SELECT wind_severity_score, visibility_severity_score, COUNT(*) AS flight_count,
+       AVG(arrival_delay_minutes) AS avg_delay,
+       AVG(CASE WHEN is_significantly_delayed THEN 1.0 ELSE 0.0 END) AS significant_share,
+       AVG(delay_risk_score) AS avg_risk_score
+FROM fct WHERE wind_severity_score IS NOT NULL AND visibility_severity_score IS NOT NULL
+GROUP BY wind_severity_score, visibility_severity_score
+"""
+
+CARRIER_WEATHER_DELAYS_SQL = MODEL_CTES + """
+SELECT carrier_code, AVG(weather_delay_minutes) AS avg_weather_delay, COUNT(*) AS flights
+FROM fct WHERE weather_delay_minutes > 0
+GROUP BY carrier_code ORDER BY avg_weather_delay DESC, carrier_code
+"""
+
+CARRIER_ARRIVAL_DELAYS_SQL = MODEL_CTES + """
+SELECT carrier_code, AVG(arrival_delay_minutes) AS avg_delay FROM fct GROUP BY carrier_code
+"""
+
+ORIGIN_RISK_SCORES_SQL = MODEL_CTES + """
+SELECT origin_airport, AVG(delay_risk_score) AS avg_risk_score FROM fct GROUP BY origin_airport
+"""
+
+DELAY_EXTREMES_SQL = MODEL_CTES + """
+, carriers AS (SELECT carrier_code AS code, AVG(arrival_delay_minutes) AS value
+               FROM fct GROUP BY carrier_code),
+origins AS (SELECT origin_airport AS code, AVG(delay_risk_score) AS value
+            FROM fct GROUP BY origin_airport),
+hi AS (SELECT 'highest_avg_delay_carrier' AS finding,
+              CAST(ROW_NUMBER() OVER (ORDER BY value DESC, code) AS INTEGER) AS rank, code, value
+       FROM carriers WHERE value IS NOT NULL),
+lo AS (SELECT 'lowest_avg_delay_carrier' AS finding,
+              CAST(ROW_NUMBER() OVER (ORDER BY value ASC, code) AS INTEGER) AS rank, code, value
+       FROM carriers WHERE value IS NOT NULL),
+ri AS (SELECT 'highest_risk_origin' AS finding,
+              CAST(ROW_NUMBER() OVER (ORDER BY value DESC, code) AS INTEGER) AS rank, code, value
+       FROM origins WHERE value IS NOT NULL)
+SELECT * FROM hi WHERE rank <= 2
+UNION ALL SELECT * FROM lo WHERE rank = 1
+UNION ALL SELECT * FROM ri WHERE rank = 1
+"""
+
+CARRIER_MONTH_PERFORMANCE_SQL = MODEL_CTES + """
+SELECT carrier_code, year, month, COUNT(*) AS flight_count,
+       AVG(arrival_delay_minutes) AS avg_arrival_delay,
+       AVG(CASE WHEN arrival_delay_minutes < 15 THEN 1.0 ELSE 0.0 END) AS on_time_share,
+       AVG(weather_delay_minutes) AS avg_weather_delay
+FROM fct GROUP BY carrier_code, year, month
+"""
+
+ORIGIN_DAILY_SUMMARY_SQL = MODEL_CTES + """
+SELECT origin_airport, flight_date, COUNT(*) AS flights,
+       AVG(arrival_delay_minutes) AS avg_arrival_delay,
+       COUNT(*) FILTER (WHERE is_significantly_delayed) AS significant_count,
+       MAX(wind_severity_score) AS wind_severity_score,
+       MAX(visibility_severity_score) AS visibility_severity_score
+FROM fct GROUP BY origin_airport, flight_date
+"""
+
+DAY_OF_WEEK_DELAYS_SQL = MODEL_CTES + """
+SELECT CAST(isodow(TRY_CAST(flight_date AS DATE)) AS INTEGER) AS weekday, COUNT(*) AS flight_count,
+       AVG(arrival_delay_minutes) AS avg_arrival_delay,
+       AVG(CASE WHEN is_significantly_delayed THEN 1.0 ELSE 0.0 END) AS significant_share
+FROM fct GROUP BY 1
+"""
+
+WEATHER_COVERAGE_BY_ORIGIN_SQL = MODEL_CTES + """
+SELECT origin_airport, COUNT(*) AS flights, COUNT(wind_severity_score) AS with_weather,
+       COUNT(wind_severity_score) / COUNT(*) AS coverage
+FROM fct GROUP BY origin_airport
+"""
+
+WEATHER_DELAY_CORRELATION_SQL = MODEL_CTES + """
+, g AS (
+  SELECT origin_airport, month, COUNT(*) AS n_flights,
+    covar_pop(max_wind_speed_kmh, arrival_delay_minutes) AS cw,
+    stddev_pop(max_wind_speed_kmh) FILTER (WHERE arrival_delay_minutes IS NOT NULL) AS sw,
+    stddev_pop(arrival_delay_minutes) FILTER (WHERE max_wind_speed_kmh IS NOT NULL) AS sdw,
+    covar_pop(min_visibility_meters, arrival_delay_minutes) AS cv,
+    stddev_pop(min_visibility_meters) FILTER (WHERE arrival_delay_minutes IS NOT NULL) AS sv,
+    stddev_pop(arrival_delay_minutes) FILTER (WHERE min_visibility_meters IS NOT NULL) AS sdv
+  FROM fct WHERE wind_severity_score IS NOT NULL GROUP BY origin_airport, month)
+SELECT origin_airport, month, n_flights,
+       CASE WHEN sw * sdw > 0 THEN cw / (sw * sdw) END AS corr_wind_delay,
+       CASE WHEN sv * sdv > 0 THEN cv / (sv * sdv) END AS corr_visibility_delay
+FROM g
+"""
+
+ORIGIN_BAD_WEATHER_LIFT_SQL = MODEL_CTES + """
+, b AS (SELECT origin_airport, arrival_delay_minutes,
+               (wind_severity_score >= 3 OR visibility_severity_score >= 3) AS bad
+        FROM fct WHERE wind_severity_score IS NOT NULL AND visibility_severity_score IS NOT NULL)
+SELECT origin_airport,
+       COUNT(*) FILTER (WHERE NOT bad) AS good_flights,
+       COUNT(*) FILTER (WHERE bad) AS bad_flights,
+       AVG(arrival_delay_minutes) FILTER (WHERE NOT bad) AS avg_delay_good,
+       AVG(arrival_delay_minutes) FILTER (WHERE bad) AS avg_delay_bad,
+       AVG(arrival_delay_minutes) FILTER (WHERE bad)
+         - AVG(arrival_delay_minutes) FILTER (WHERE NOT bad) AS lift
+FROM b GROUP BY origin_airport
+"""
+
+ORIGIN_MONTHLY_RANK_SQL = MODEL_CTES + """
+, m AS (SELECT year, month, origin_airport, COUNT(*) AS flight_count,
+               AVG(arrival_delay_minutes) AS avg_arrival_delay
+        FROM fct GROUP BY year, month, origin_airport)
+SELECT *, CAST(DENSE_RANK() OVER (PARTITION BY year, month ORDER BY avg_arrival_delay DESC)
+               AS INTEGER) AS delay_rank
+FROM m
+"""
+
+ROLLING_7DAY_ORIGIN_DELAY_SQL = MODEL_CTES + """
+, d AS (SELECT origin_airport, TRY_CAST(flight_date AS DATE) AS day,
+               COUNT(*) AS n, SUM(arrival_delay_minutes) AS s
+        FROM fct GROUP BY 1, 2)
+SELECT a.origin_airport, a.day, SUM(b.n) AS flights_7d, SUM(b.s) / SUM(b.n) AS avg_delay_7d
+FROM d a JOIN d b
+  ON a.origin_airport = b.origin_airport AND b.day BETWEEN a.day - 6 AND a.day
+GROUP BY a.origin_airport, a.day
+"""
+
+DELAY_CAUSE_BREAKDOWN_BY_CARRIER_SQL = MODEL_CTES + """
+, s AS (SELECT carrier_code,
+          COALESCE(SUM(carrier_delay_minutes), 0) AS carrier_minutes,
+          COALESCE(SUM(weather_delay_minutes), 0) AS weather_minutes,
+          COALESCE(SUM(nas_delay_minutes), 0) AS nas_minutes,
+          COALESCE(SUM(security_delay_minutes), 0) AS security_minutes,
+          COALESCE(SUM(late_aircraft_delay_minutes), 0) AS late_aircraft_minutes
+        FROM stg_flights GROUP BY carrier_code)
+SELECT *, CASE WHEN carrier_minutes + weather_minutes + nas_minutes + security_minutes
+                    + late_aircraft_minutes <> 0
+               THEN weather_minutes / (carrier_minutes + weather_minutes + nas_minutes
+                    + security_minutes + late_aircraft_minutes) END AS weather_share
+FROM s
+"""
+
+HOURLY_DEPARTURE_DELAYS_SQL = MODEL_CTES + """
+SELECT CAST(substr(scheduled_departure_time, 1, 2) AS INTEGER) AS hour, COUNT(*) AS flight_count,
+       AVG(departure_delay_minutes) AS avg_departure_delay,
+       AVG(arrival_delay_minutes) AS avg_arrival_delay
+FROM stg_flights
+WHERE arrival_delay_minutes IS NOT NULL AND regexp_matches(scheduled_departure_time, '^[0-9]{4}$')
+GROUP BY 1
+"""
+
+CANCELLATIONS_BY_WIND_SEVERITY_SQL = MODEL_CTES + """
+SELECT w.wind_severity_score, COUNT(*) AS scheduled,
+       COUNT(*) FILTER (WHERE f.cancelled = '1.00') AS cancelled,
+       COUNT(*) FILTER (WHERE f.cancelled = '1.00') / COUNT(*) AS cancel_rate
+FROM flights f
+JOIN daily_weather w
+  ON f.origin = w.airport_code
+ AND (CASE WHEN regexp_matches(f.flightdate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+           THEN TRY_CAST(substr(f.flightdate, 1, 10) AS DATE) END) = w.observation_date
+WHERE f.origin IS NOT NULL AND f.dest IS NOT NULL AND f.cancelled IN ('0.00', '1.00')
+GROUP BY w.wind_severity_score
+"""
+
+FLIGHT_DUPLICATE_SUMMARY_SQL = """
+SELECT year, month, SUM(copies) AS total_rows, COUNT(*) AS distinct_rows,
+       SUM(copies) - COUNT(*) AS repeated_rows
+FROM (SELECT *, COUNT(*) AS copies FROM flights GROUP BY ALL) GROUP BY year, month
+"""
+
+DEDUPE_WEATHER_OBSERVATIONS_SQL = MODEL_CTES + "SELECT DISTINCT * FROM stg_weather"
+
+LATE_WEATHER_ROWS_SQL = MODEL_CTES + """
+SELECT airport_code, observation_timestamp, observation_date,
+       make_date(CAST(year AS INTEGER), CAST(month AS INTEGER), CAST(day AS INTEGER)) AS partition_date,
+       CAST(make_date(CAST(year AS INTEGER), CAST(month AS INTEGER), CAST(day AS INTEGER))
+            - observation_date AS INTEGER) AS days_late
+FROM stg_weather
+WHERE observation_date <> make_date(CAST(year AS INTEGER), CAST(month AS INTEGER), CAST(day AS INTEGER))
+"""
+
+PRESENT_WEATHER_COUNTS_SQL = """
+WITH v AS (
+  SELECT station_id, substr(timestamp, 6, 2) AS month,
+         unnest(json_extract_string(present_weather, '$[*].weather')) AS weather
+  FROM weather
+  WHERE station_id IS NOT NULL AND timestamp IS NOT NULL
+    AND json_valid(present_weather) AND json_type(present_weather) = 'ARRAY')
+SELECT station_id, month, weather, COUNT(*) AS occurrences
+FROM v WHERE weather IS NOT NULL GROUP BY ALL
+"""
+
+STATION_COVERAGE_GAPS_SQL = MODEL_CTES + """
+, cal AS (SELECT s.station_id, CAST(d AS DATE) AS missing_date
+          FROM stations s, generate_series(DATE '2025-01-01', DATE '2025-03-31', INTERVAL 1 DAY) t(d))
+SELECT c.station_id, c.missing_date FROM cal c
+WHERE NOT EXISTS (SELECT 1 FROM stg_weather w
+                  WHERE w.airport_code = c.station_id AND w.observation_date = c.missing_date)
+"""
+
+UNMATCHED_STATION_CODES_SQL = MODEL_CTES + """
+SELECT s.station_id, (SELECT COUNT(*) FROM stg_weather w WHERE w.airport_code = s.station_id) AS observations
+FROM stations s
+WHERE NOT EXISTS (SELECT 1 FROM kept_airports k WHERE k.ident = s.station_id)
+"""

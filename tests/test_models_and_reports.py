@@ -1,0 +1,58 @@
+"""Models and reports against their DuckDB reference SQL, on sf0.01 and on
+the odd tables (nulls, repeated rows, repeated keys)."""
+
+from __future__ import annotations
+
+import pytest
+
+from aerowx.operators import model_sql, report_sql
+from aerowx.plans import models, reports
+from tests.compare import assert_matches_sql
+
+CASES = [
+    (models.stg_flights, model_sql.STG_FLIGHTS_SQL, False),
+    (models.stg_weather, model_sql.STG_WEATHER_SQL, False),
+    (models.daily_weather, model_sql.DAILY_WEATHER_SQL, False),
+    (models.map_station_codes, model_sql.MAP_STATION_CODES_SQL, False),
+    (models.build_fct_delay_weather, model_sql.FCT_DELAY_WEATHER_SQL, False),
+    (models.build_dim_airports, model_sql.DIM_AIRPORTS_SQL, False),
+    (models.mart_row_counts, model_sql.MART_ROW_COUNTS_SQL, False),
+    (models.publish_staging_views, model_sql.PUBLISH_STAGING_VIEWS_SQL, False),
+    (models.fact_month_refresh, model_sql.FACT_MONTH_REFRESH_SQL, False),
+    (reports.route_delays, report_sql.ROUTE_DELAYS_SQL, False),
+    (reports.top_delayed_routes, report_sql.TOP_DELAYED_ROUTES_SQL, True),
+    (reports.delay_by_wind_severity, report_sql.DELAY_BY_WIND_SEVERITY_SQL, True),
+    (reports.delay_by_visibility_severity, report_sql.DELAY_BY_VISIBILITY_SEVERITY_SQL, False),
+    (reports.delay_by_weather_grid, report_sql.DELAY_BY_WEATHER_GRID_SQL, False),
+    (reports.carrier_weather_delays, report_sql.CARRIER_WEATHER_DELAYS_SQL, True),
+    (reports.carrier_arrival_delays, report_sql.CARRIER_ARRIVAL_DELAYS_SQL, False),
+    (reports.origin_risk_scores, report_sql.ORIGIN_RISK_SCORES_SQL, False),
+    (reports.delay_extremes, report_sql.DELAY_EXTREMES_SQL, False),
+    (reports.carrier_month_performance, report_sql.CARRIER_MONTH_PERFORMANCE_SQL, False),
+    (reports.origin_daily_summary, report_sql.ORIGIN_DAILY_SUMMARY_SQL, False),
+    (reports.day_of_week_delays, report_sql.DAY_OF_WEEK_DELAYS_SQL, False),
+    (reports.weather_coverage_by_origin, report_sql.WEATHER_COVERAGE_BY_ORIGIN_SQL, False),
+    (reports.weather_delay_correlation, report_sql.WEATHER_DELAY_CORRELATION_SQL, False),
+    (reports.origin_bad_weather_lift, report_sql.ORIGIN_BAD_WEATHER_LIFT_SQL, False),
+    (reports.origin_monthly_rank, report_sql.ORIGIN_MONTHLY_RANK_SQL, False),
+    (reports.rolling_7day_origin_delay, report_sql.ROLLING_7DAY_ORIGIN_DELAY_SQL, False),
+    (reports.delay_cause_breakdown_by_carrier, report_sql.DELAY_CAUSE_BREAKDOWN_BY_CARRIER_SQL, False),
+    (reports.hourly_departure_delays, report_sql.HOURLY_DEPARTURE_DELAYS_SQL, False),
+    (reports.cancellations_by_wind_severity, report_sql.CANCELLATIONS_BY_WIND_SEVERITY_SQL, False),
+    (reports.flight_duplicate_summary, report_sql.FLIGHT_DUPLICATE_SUMMARY_SQL, False),
+    (reports.dedupe_weather_observations, report_sql.DEDUPE_WEATHER_OBSERVATIONS_SQL, False),
+    (reports.late_weather_rows, report_sql.LATE_WEATHER_ROWS_SQL, False),
+    (reports.present_weather_counts, report_sql.PRESENT_WEATHER_COUNTS_SQL, False),
+    (reports.station_coverage_gaps, report_sql.STATION_COVERAGE_GAPS_SQL, False),
+    (reports.unmatched_station_codes, report_sql.UNMATCHED_STATION_CODES_SQL, False),
+]
+
+
+@pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, sf001, job, sql, ordered):
+    assert_matches_sql(job(spark, sf001), sf001, sql, ordered)
+
+
+@pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql, ordered):
+    assert_matches_sql(job(spark, odd), odd, sql, ordered)
