@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as _dt
 import math
 
 import duckdb
@@ -33,12 +34,14 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
+        v = v.to_pydatetime()
+    if isinstance(v, _dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(_dt.timezone.utc).replace(tzinfo=None)
     return v
 
 
 def _key(row):
-    return tuple((x is None, str(type(x).__name__), x if x is not None else 0) for x in row)
+    return tuple(repr(x) for x in row)
 
 
 def rows_of_spark(df) -> list:
