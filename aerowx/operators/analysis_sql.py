@@ -1,0 +1,93 @@
+"""Reference SQL of the sequence, graph and as-of jobs, for DuckDB over the
+landed tables; the tests compare the DataFrame jobs with it."""
+
+from aerowx.operators.model_sql import MODEL_CTES
+
+_LEGS = """
+legs AS (SELECT * FROM stg_flights
+         WHERE arrival_delay_minutes IS NOT NULL AND tail_number IS NOT NULL AND tail_number <> '')
+"""
+
+_ORDER = ("ORDER BY scheduled_departure_time NULLS FIRST, flight_number NULLS FIRST, "
+          "origin_airport NULLS FIRST, destination_airport NULLS FIRST, "
+          "arrival_delay_minutes NULLS FIRST")
+
+TAIL_ROTATION_SEQUENCE_SQL = MODEL_CTES + f""", {_LEGS}
+SELECT tail_number, flight_date, flight_number, origin_airport, scheduled_departure_time,
+       arrival_delay_minutes,
+       CAST(ROW_NUMBER() OVER w AS INTEGER) AS leg_number,
+       LAG(arrival_delay_minutes) OVER w AS previous_arrival_delay
+FROM legs
+WINDOW w AS (PARTITION BY tail_number, flight_date {_ORDER})
+"""
+
+KNOCK_ON_DELAY_RATE_SQL = MODEL_CTES + f""", {_LEGS},
+d AS (SELECT DISTINCT * FROM legs),
+s AS (SELECT carrier_code, arrival_delay_minutes,
+             LAG(arrival_delay_minutes) OVER (PARTITION BY tail_number, flight_date {_ORDER},
+                                               carrier_code NULLS FIRST) AS prev,
+             ROW_NUMBER() OVER (PARTITION BY tail_number, flight_date {_ORDER},
+                                 carrier_code NULLS FIRST) AS leg
+      FROM d)
+SELECT carrier_code,
+       COUNT(*) FILTER (WHERE prev >= 15) AS after_late,
+       COUNT(*) FILTER (WHERE prev >= 15 AND arrival_delay_minutes >= 15) AS late_after_late,
+       CASE WHEN COUNT(*) FILTER (WHERE prev >= 15) > 0 THEN
+         (COUNT(*) FILTER (WHERE prev >= 15 AND arrival_delay_minutes >= 15))::DOUBLE
+         / COUNT(*) FILTER (WHERE prev >= 15) END AS rate_after_late,
+       COUNT(*) FILTER (WHERE NOT (prev >= 15)) AS after_on_time,
+       COUNT(*) FILTER (WHERE NOT (prev >= 15) AND arrival_delay_minutes >= 15) AS late_after_on_time,
+       CASE WHEN COUNT(*) FILTER (WHERE NOT (prev >= 15)) > 0 THEN
+         (COUNT(*) FILTER (WHERE NOT (prev >= 15) AND arrival_delay_minutes >= 15))::DOUBLE
+         / COUNT(*) FILTER (WHERE NOT (prev >= 15)) END AS rate_after_on_time
+FROM s WHERE leg > 1 GROUP BY carrier_code
+"""
+
+ROUTE_NETWORK_COMPONENTS_SQL = MODEL_CTES.replace("WITH ", "WITH RECURSIVE ", 1) + """,
+e AS (SELECT DISTINCT origin_airport AS a, destination_airport AS b FROM stg_flights
+      WHERE origin_airport <> '' AND destination_airport <> ''
+      UNION SELECT destination_airport, origin_airport FROM stg_flights
+      WHERE origin_airport <> '' AND destination_airport <> ''),
+v AS (SELECT a AS v FROM e UNION SELECT b FROM e),
+r(v, u) AS (SELECT v, v FROM v UNION SELECT r.v, e.b FROM r JOIN e ON r.u = e.a)
+SELECT v AS airport_code, MIN(u) AS component_id FROM r GROUP BY v
+"""
+
+AIRPORT_HOPS_FROM_HUB_SQL = MODEL_CTES.replace("WITH ", "WITH RECURSIVE ", 1) + """,
+hub AS (SELECT origin_airport FROM stg_flights GROUP BY origin_airport
+        ORDER BY COUNT(*) DESC, origin_airport LIMIT 1),
+e AS (SELECT DISTINCT origin_airport AS a, destination_airport AS b FROM stg_flights),
+n AS (SELECT COUNT(*) AS n FROM (SELECT a FROM e UNION SELECT b FROM e)),
+bfs(code, hops) AS (
+  SELECT origin_airport, 0 FROM hub
+  UNION SELECT e.b, bfs.hops + 1 FROM bfs JOIN e ON bfs.code = e.a, n WHERE bfs.hops < n.n)
+SELECT code AS airport_code, CAST(MIN(hops) AS INTEGER) AS hops FROM bfs GROUP BY code
+"""
+
+DEPARTURE_WEATHER_ASOF_SQL = MODEL_CTES + """,
+st AS (SELECT k.iata_code, arg_min(s.station_id, k.ident) AS station_id,
+              arg_min(s.utc_offset, k.ident) AS utc_offset
+       FROM kept_airports k JOIN stations s ON k.ident = s.station_id GROUP BY k.iata_code),
+f AS (SELECT ROW_NUMBER() OVER () AS fid, s.flight_date, s.carrier_code, s.flight_number,
+             s.origin_airport, s.scheduled_departure_time, s.arrival_delay_minutes, st.station_id,
+             CASE WHEN regexp_matches(s.scheduled_departure_time, '^[0-9]{4}$') THEN
+               epoch(try_strptime(s.flight_date || 'T00:00:00' || st.utc_offset, '%Y-%m-%dT%H:%M:%S%z'))
+               + CAST(substr(s.scheduled_departure_time, 1, 2) AS BIGINT) * 3600
+               + CAST(substr(s.scheduled_departure_time, 3, 2) AS BIGINT) * 60 END AS dep
+      FROM stg_flights s LEFT JOIN st ON s.origin_airport = st.iata_code
+      WHERE s.arrival_delay_minutes IS NOT NULL),
+o AS (SELECT airport_code AS station_id, observation_timestamp, wind_speed_kmh, visibility_meters,
+             wind_severity, visibility_category, raw_message,
+             epoch(try_strptime(observation_timestamp, '%Y-%m-%dT%H:%M:%S%z')) AS t
+      FROM stg_weather),
+m AS (SELECT f.fid,
+             arg_max({'ts': o.observation_timestamp, 'w': o.wind_speed_kmh, 'v': o.visibility_meters,
+                      'ws': o.wind_severity, 'vc': o.visibility_category},
+                     (o.t, o.raw_message)) AS r
+      FROM f JOIN o ON f.station_id = o.station_id AND o.t BETWEEN f.dep - 10800 AND f.dep
+      GROUP BY f.fid)
+SELECT f.flight_date, f.carrier_code, f.flight_number, f.origin_airport, f.scheduled_departure_time,
+       f.arrival_delay_minutes, m.r.ts AS observation_timestamp, m.r.w AS wind_speed_kmh,
+       m.r.v AS visibility_meters, m.r.ws AS wind_severity, m.r.vc AS visibility_category
+FROM f LEFT JOIN m ON f.fid = m.fid
+"""
