@@ -1,33 +1,11 @@
-"""Reference SQL of the landing and catalog jobs, for DuckDB over the landed
-tables: what a round trip through files must give back."""
+"""Reference SQL of the landing jobs, for DuckDB over the landed tables:
+what a round trip through files must give back."""
 
-from aerowx.schemas import AIRPORT_COLUMNS, FLIGHT_SOURCE_COLUMNS, WEATHER_COLUMNS
-
-_FLIGHT_FIELDS = "[" + ", ".join(f"COALESCE({c}, '')" for c in FLIGHT_SOURCE_COLUMNS) + "]"
-
-SCAN_FLIGHTS_CSV_SQL = f"SELECT {_FLIGHT_FIELDS} AS fields, year, month FROM flights"
-
-SCAN_WEATHER_JSON_SQL = f"""
-SELECT {', '.join(WEATHER_COLUMNS)} FROM weather
-UNION ALL
-SELECT NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, year, month, day
-FROM (SELECT DISTINCT year, month, day FROM weather)
-"""
+from aerowx.schemas import AIRPORT_COLUMNS
 
 AIRPORT_SNAPSHOT_SEED_SQL = ("SELECT " + ", ".join(f"COALESCE({c}, '') AS {c}" for c in AIRPORT_COLUMNS)
                              + " FROM airports")
 
-CATALOG_PARTITION_REFRESH_SQL = """
-SELECT 'flights' AS table_name, year, month, CAST(NULL AS VARCHAR) AS day, COUNT(*) AS row_count
-FROM flights GROUP BY year, month
-UNION ALL
-SELECT 'weather', year, month, day, COUNT(*) FROM weather GROUP BY year, month, day
-"""
-
-REGISTER_PARTITION_SQL = f"""
-SELECT {', '.join(WEATHER_COLUMNS)} FROM weather WHERE year = '2025' AND month = '02' AND day = '14'
-"""
-
 SELECT_MONTH_SQL = """
 SELECT path, 2025 AS year, 4 AS month FROM flight_archives WHERE ends_with(path, '_2025_4.zip')
 """
