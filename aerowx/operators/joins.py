@@ -2,9 +2,9 @@
 
 The small side (daily weather per station-day, the airport lookup) grows with
 the number of stations and days, not with the number of flights, but it is
-not bounded by a constant either.  So it is materialised once (a reliable
-``checkpoint()``, which also cuts its lineage), its rows are counted, and it
-is broadcast only when the estimated size is under a limit.  Beyond the limit
+not bounded by a constant either.  So it is computed once and cached, its
+rows are counted, and it is broadcast only when the estimated size is under
+a limit.  Beyond the limit
 the join falls back to a shuffle join whose keys are salted, so one hot key
 (a hub airport on one day may carry a third of all flights) is spread over
 several tasks instead of landing in one.
@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 # Default cap on the estimated in-memory size of a broadcast side.
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -53,24 +54,29 @@ def salt_buckets(spark) -> int:
 def materialize(df: DataFrame) -> DataFrame:
     """Write a DataFrame to the shared checkpoint folder and read it back.
 
-    Used for small intermediate results that are reused or size-checked; the
-    checkpoint survives executor loss and cuts the lineage.
+    Used for intermediate results that are reused or iterated on; the
+    checkpoint survives executor loss and cuts the lineage.  The data is
+    cached while the checkpoint is written, so it is computed once.
     """
     from aerowx.session import workspace
 
     workspace(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
 
 
 def checked_small_side(small: DataFrame, max_bytes: int | None = None) -> tuple[DataFrame, bool]:
-    """Materialise ``small`` and decide whether it may be broadcast.
+    """Compute ``small`` once (cached, so the join reuses it), count its rows
+    and decide whether it may be broadcast.
 
-    Returns the materialised frame and True when rows × estimated row width
-    is within ``max_bytes``.
+    Returns the cached frame and True when rows × estimated row width is
+    within ``max_bytes``.  A lost cached block is recomputed from lineage.
     """
     spark = small.sparkSession
     limit = max_broadcast_bytes(spark) if max_bytes is None else max_bytes
-    small = materialize(small)
+    small = small.persist(StorageLevel.MEMORY_AND_DISK)
     rows = small.count()
     return small, rows * estimated_row_bytes(small) <= limit
 

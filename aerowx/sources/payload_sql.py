@@ -5,16 +5,16 @@ OUTCOME = """
 CASE
   WHEN status_code = 404 THEN 'skipped'
   WHEN status_code <> 200 THEN 'failed'
-  WHEN body IS NULL OR NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'failed'
+  WHEN body IS NULL OR NOT json_valid(body) THEN 'failed'
   WHEN json_type(body, '$.features') IS NULL OR json_type(body, '$.features') = 'NULL' THEN 'skipped'
   WHEN json_type(body, '$.features') <> 'ARRAY' THEN 'failed'
   WHEN json_array_length(body, '$.features') = 0 THEN 'skipped'
-  WHEN list_bool_or(list_transform(json_type(body, '$.features[*]'), lambda t: t <> 'OBJECT'))
-    OR list_bool_or(list_transform(json_type(body, '$.features[*].properties'), lambda t: t <> 'OBJECT'))
-    OR list_bool_or(list_transform(json_type(body, '$.features[*].properties.temperature'), lambda t: t <> 'OBJECT'))
-    OR list_bool_or(list_transform(json_type(body, '$.features[*].properties.windSpeed'), lambda t: t <> 'OBJECT'))
-    OR list_bool_or(list_transform(json_type(body, '$.features[*].properties.windDirection'), lambda t: t <> 'OBJECT'))
-    OR list_bool_or(list_transform(json_type(body, '$.features[*].properties.visibility'), lambda t: t <> 'OBJECT'))
+  WHEN list_bool_or(list_transform(json_type(body, '$.features[*]'), lambda t: t = 'NULL'))
+    OR list_bool_or(list_transform(json_type(body, '$.features[*].properties'), lambda t: t = 'NULL'))
+    OR list_bool_or(list_transform(json_type(body, '$.features[*].properties.temperature'), lambda t: t = 'NULL'))
+    OR list_bool_or(list_transform(json_type(body, '$.features[*].properties.windSpeed'), lambda t: t = 'NULL'))
+    OR list_bool_or(list_transform(json_type(body, '$.features[*].properties.windDirection'), lambda t: t = 'NULL'))
+    OR list_bool_or(list_transform(json_type(body, '$.features[*].properties.visibility'), lambda t: t = 'NULL'))
     THEN 'failed'
   ELSE 'success'
 END
