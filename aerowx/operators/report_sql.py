@@ -229,3 +229,17 @@ SELECT s.station_id, (SELECT COUNT(*) FROM stg_weather w WHERE w.airport_code =
 FROM stations s
 WHERE NOT EXISTS (SELECT 1 FROM kept_airports k WHERE k.ident = s.station_id)
 """
+
+ROUTE_WEATHER_SENSITIVITY_SQL = MODEL_CTES + """
+, b AS (SELECT origin_airport, destination_airport, arrival_delay_minutes,
+               (wind_severity_score >= 3 OR visibility_severity_score >= 3) AS bad
+        FROM fct WHERE wind_severity_score IS NOT NULL AND visibility_severity_score IS NOT NULL)
+SELECT origin_airport, destination_airport,
+       COUNT(*) FILTER (WHERE NOT bad) AS good_flights,
+       COUNT(*) FILTER (WHERE bad) AS bad_flights,
+       AVG(arrival_delay_minutes) FILTER (WHERE NOT bad) AS avg_delay_good,
+       AVG(arrival_delay_minutes) FILTER (WHERE bad) AS avg_delay_bad,
+       AVG(arrival_delay_minutes) FILTER (WHERE bad)
+         - AVG(arrival_delay_minutes) FILTER (WHERE NOT bad) AS sensitivity
+FROM b GROUP BY origin_airport, destination_airport
+"""

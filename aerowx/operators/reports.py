@@ -170,6 +170,21 @@ def origin_bad_weather_lift(fct: DataFrame, bad_rank: int = 3) -> DataFrame:
             .withColumn("lift", F.col("avg_delay_bad") - F.col("avg_delay_good")))
 
 
+def route_weather_sensitivity(fct: DataFrame, bad_rank: int = 3) -> DataFrame:
+    """Per directed route: mean arrival delay when the origin had bad weather
+    that day (either daily rank >= 3) against good-weather days, and the
+    difference; flights without origin weather are left out."""
+    bad = (F.col("wind_severity_score") >= bad_rank) | (F.col("visibility_severity_score") >= bad_rank)
+    return (fct.filter(F.col("wind_severity_score").isNotNull()
+                       & F.col("visibility_severity_score").isNotNull())
+            .groupBy("origin_airport", "destination_airport")
+            .agg(F.count(F.when(~bad, F.lit(1))).alias("good_flights"),
+                 F.count(F.when(bad, F.lit(1))).alias("bad_flights"),
+                 F.avg(F.when(~bad, F.col(DELAY))).alias("avg_delay_good"),
+                 F.avg(F.when(bad, F.col(DELAY))).alias("avg_delay_bad"))
+            .withColumn("sensitivity", F.col("avg_delay_bad") - F.col("avg_delay_good")))
+
+
 def origin_monthly_rank(fct: DataFrame) -> DataFrame:
     """Dense rank of origins by mean arrival delay within each month (highest = 1).
 

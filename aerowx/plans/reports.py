@@ -84,6 +84,11 @@ def origin_bad_weather_lift(spark: SparkSession, root: str) -> DataFrame:
     return reports.origin_bad_weather_lift(fact(spark, root))
 
 
+def route_weather_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """Mean arrival delay per route on bad- against good-weather days at the origin."""
+    return reports.route_weather_sensitivity(fact(spark, root))
+
+
 def origin_monthly_rank(spark: SparkSession, root: str) -> DataFrame:
     return reports.origin_monthly_rank(fact(spark, root))
 
