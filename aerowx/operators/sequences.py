@@ -19,6 +19,9 @@ from pyspark.sql import types as T
 
 from aerowx.operators.joins import materialize
 
+# Stand-in for NULL in group keys while comparing rows inside a task.
+_NULL = "\u0000<null>"
+
 
 def _local_numbering(group: list[str], value: str):
     """Per sorted partition, streamed batch by batch: leg index and previous
@@ -35,13 +38,16 @@ def _local_numbering(group: list[str], value: str):
         for pdf in batches:
             if pdf.empty:
                 continue
-            keys = pdf[group].astype(object).where(pdf[group].notna(), None)
-            tuples = list(keys.itertuples(index=False, name=None))
+            # Group keys with NULL made comparable, compared a whole batch at a time.
+            keys = pdf[group].astype(object).where(pdf[group].notna(), _NULL)
+            first_row = tuple(keys.iloc[0])
+            last_row = tuple(keys.iloc[-1])
             if first_key is None:
-                first_key = tuples[0]
-            continues = prev_key is not None and tuples[0] == prev_key
-            starts = [not continues] + [tuples[i] != tuples[i - 1] for i in range(1, len(tuples))]
-            seg = pd.Series(starts, index=pdf.index).cumsum()
+                first_key = first_row
+            continues = prev_key is not None and first_row == prev_key
+            starts = (keys != keys.shift()).any(axis=1)
+            starts.iloc[0] = not continues
+            seg = starts.cumsum()
             idx = pdf.groupby(seg).cumcount().astype("int64") + 1
             prev = pdf.groupby(seg)[value].shift(1)
             if continues:
@@ -49,11 +55,11 @@ def _local_numbering(group: list[str], value: str):
                 prev.iloc[0] = prev_val
             # Sorted on the group key, so a group's rows are contiguous: the
             # partition's first run is exactly the rows keyed like its first row.
-            first_run = [t == first_key for t in tuples]
-            pdf = pdf.assign(_li=idx.to_numpy(), _lprev=prev.to_numpy(), _first_run=first_run,
-                             _last_row=False, _pid=pid)
+            first_run = (keys == pd.Series(first_key, index=group)).all(axis=1)
+            pdf = pdf.assign(_li=idx.to_numpy(), _lprev=prev.to_numpy(),
+                             _first_run=first_run.to_numpy(), _last_row=False, _pid=pid)
             run_len = int(idx.iloc[-1])
-            prev_key, prev_val = tuples[-1], pdf[value].iloc[-1]
+            prev_key, prev_val = last_row, pdf[value].iloc[-1]
             if held is not None:
                 yield held
             held = pdf
