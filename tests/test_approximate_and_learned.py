@@ -85,3 +85,11 @@ def test_explode_features_positions_and_counts(spark, sf001):
     first = got.filter(F.col("feature_index") == 0).select(
         F.get_json_object("feature", "$.properties.timestamp").alias("t")).first()
     assert first["t"] is not None
+
+
+def test_models_score_every_march_row_of_odd_tables(spark, odd):
+    march = models.fact(spark, odd).filter(F.substring("flight_date", 1, 7) == "2025-03").count()
+    assert analysis_jobs.significant_delay_classifier(spark, odd).count() == march
+    scored = analysis_jobs.arrival_delay_regressor(spark, odd)
+    assert scored.count() == march
+    assert scored.filter(F.col("predicted_delay").isNull()).count() == 0
