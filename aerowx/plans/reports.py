@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerowx import tables
-from aerowx.operators import marts, reports, staging
+from aerowx.operators import reports, staging
 from aerowx.operators.joins import materialize
 from aerowx.plans.models import fact, mapped_daily_weather, staged_flights, staged_weather
 from aerowx.session import run_folder
@@ -142,8 +142,3 @@ def unmatched_station_codes(spark: SparkSession, root: str) -> DataFrame:
     return reports.unmatched_station_codes(tables.stations(spark, root),
                                            staging.kept_airports(tables.airports(spark, root)),
                                            staged_weather(spark, root))
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("annotations", "DataFrame",
-                                                                   "SparkSession", "tables", "marts",
-                                                                   "reports", "staging")]

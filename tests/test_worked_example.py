@@ -10,7 +10,6 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from aerowx.functions import payloads as P
 from aerowx.functions.measures import delay_points, lenient_double, visibility_category, wind_severity
 from aerowx.operators import marts, reports, staging
 from aerowx.schemas import AIRPORT_COLUMNS, FLIGHTS_SCHEMA, WEATHER_SCHEMA
