@@ -67,6 +67,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return saved
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now and keep it (memory, spilling to disk) for the
+    several passes that follow; a lost block is recomputed from lineage."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
+
+
 def checked_small_side(small: DataFrame, max_bytes: int | None = None) -> tuple[DataFrame, bool]:
     """Compute ``small`` once (cached, so the join reuses it), count its rows
     and decide whether it may be broadcast.

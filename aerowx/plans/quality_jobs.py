@@ -3,10 +3,13 @@ build, and the raw-row quarantines."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aerowx import tables
 from aerowx.operators import quality, staging
+from aerowx.operators.joins import materialize
 from aerowx.plans.models import DIM_SCHEMA, FACT_SCHEMA, build_models, fact, staged_flights, staged_weather
 from aerowx.session import run_folder
 from aerowx.sinks.tables import read_stored
@@ -43,11 +46,25 @@ def check_unique(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_unique(staging.dim_airports(tables.airports(spark, root)), "airport_code")
 
 
-def quality_report(spark: SparkSession, root: str) -> DataFrame:
+@dataclass
+class CheckedBuild:
+    locations: dict
+    report: DataFrame
+    failed: bool
+
+
+def build_and_check(spark: SparkSession, root: str) -> CheckedBuild:
     """Build and store the marts, then run all fourteen checks against the
-    raw tables, the staging views and the stored marts."""
+    raw tables, the staging views and the stored marts.  The run has failed
+    when any check has status 'fail'; 'warn' does not fail it."""
     stored = build_models(spark, root)
-    return quality.quality_report(_model_tables(spark, root, stored))
+    report = materialize(quality.quality_report(_model_tables(spark, root, stored)))
+    return CheckedBuild(stored, report, quality.run_failed(report))
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """The check report of a model build (14 rows)."""
+    return build_and_check(spark, root).report
 
 
 def flight_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
