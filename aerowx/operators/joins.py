@@ -5,9 +5,10 @@ the number of stations and days, not with the number of flights, but it is
 not bounded by a constant either.  So it is computed once and cached, its
 rows are counted, and it is broadcast only when the estimated size is under
 a limit.  Beyond the limit
-the join falls back to a shuffle join whose keys are salted, so one hot key
-(a hub airport on one day may carry a third of all flights) is spread over
-several tasks instead of landing in one.
+the join falls back to a shuffle join in which hot keys are salted: a key
+holding at least a partition's fair share of the large side (a hub airport
+on one day may carry a third of all flights) is spread over several tasks,
+and only that key's lookup row is replicated.
 """
 
 from __future__ import annotations
@@ -97,17 +98,53 @@ def _equi(big: DataFrame, small: DataFrame, left_on: list[str], right_on: list[s
     return cond
 
 
+def hot_keys(big: DataFrame, left_on: list[str], share: float | None = None) -> list:
+    """Key values of ``big`` that each hold at least ``share`` of its rows
+    (default: one shuffle partition's fair share).  Counted with a partial
+    aggregate; at most 1/share keys can qualify, so the list is bounded."""
+    spark = big.sparkSession
+    if share is None:
+        share = 1.0 / max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    counts = computed_once(big.groupBy(*left_on).agg(F.count(F.lit(1)).alias("_n")))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    hot = (counts.filter(F.col("_n") >= F.lit(total * share))
+           .orderBy(F.desc("_n")).limit(int(1 / share) + 1).collect())
+    counts.unpersist()
+    return [tuple(r[c] for c in left_on) for r in hot]
+
+
 def salted_join(big: DataFrame, small: DataFrame, left_on: list[str], right_on: list[str],
-                how: str, buckets: int) -> DataFrame:
-    """Shuffle join with the small side replicated over ``buckets`` salts.
+                how: str, buckets: int, share: float | None = None) -> DataFrame:
+    """Shuffle join that splits hot keys over ``buckets`` salts.
 
-    Each big-side row takes a salt from a hash of all its columns, so the
+    Rows of a hot key take a salt from a hash of all their columns, so the
     assignment is deterministic (a recomputed task after an executor loss
-    gets the same salts) and identical rows stay together.
+    gets the same salts) and identical rows stay together; the small side's
+    row for a hot key is replicated once per salt.  Other keys keep salt 0
+    and are not replicated.
     """
-    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]),
-                                                 F.lit(buckets)).cast("int"))
-    salted_small = small.withColumn("_salt_r", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    spark = big.sparkSession
+    hot = hot_keys(big, left_on, share)
+    key_types = [big.schema[c].dataType for c in left_on]
+    hot_schema = T.StructType([T.StructField(f"_hk{i}", t) for i, t in enumerate(key_types)]
+                              + [T.StructField("_hot", T.BooleanType())])
+    hot_df = F.broadcast(spark.createDataFrame([(*k, True) for k in hot], hot_schema))
+
+    def mark(df, cols):
+        cond = None
+        for i, c in enumerate(cols):
+            e = df[c] == hot_df[f"_hk{i}"]
+            cond = e if cond is None else cond & e
+        marked = df.join(hot_df, cond, "left")
+        return marked.drop(*[f"_hk{i}" for i in range(len(cols))])
+
+    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
+    salted_big = mark(big, left_on).withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets)))
+        .otherwise(F.lit(0)).cast("int")).drop("_hot")
+    salted_small = mark(small, right_on).withColumn(
+        "_salt_r", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1)))
+                             .otherwise(F.array(F.lit(0))))).drop("_hot")
     condition = _equi(salted_big, salted_small, left_on, right_on)
     joined = salted_big.join(salted_small,
                              condition & (salted_big["_salt"] == salted_small["_salt_r"]), how)
@@ -116,12 +153,13 @@ def salted_join(big: DataFrame, small: DataFrame, left_on: list[str], right_on:
 
 def lookup_join(big: DataFrame, small: DataFrame, left_on: list[str], right_on: list[str],
                 how: str = "left", max_bytes: int | None = None,
-                buckets: int | None = None) -> DataFrame:
+                buckets: int | None = None, hot_share: float | None = None) -> DataFrame:
     """Equi-join a large side to a small lookup (key columns named apart):
-    broadcast when its size is proven small, else a salted shuffle join."""
+    broadcast when its size is proven small, else a shuffle join in which
+    hot keys are salted."""
     small, fits = checked_small_side(small, max_bytes)
     if fits:
         small = F.broadcast(small)
         return big.join(small, _equi(big, small, left_on, right_on), how)
     n = salt_buckets(big.sparkSession) if buckets is None else buckets
-    return salted_join(big, small, left_on, right_on, how, n)
+    return salted_join(big, small, left_on, right_on, how, n, hot_share)
