@@ -70,7 +70,8 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def computed_once(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and keep it (memory, spilling to disk) for the
-    several passes that follow; a lost block is recomputed from lineage."""
+    several passes that follow; a lost block is recomputed from lineage.
+    Callers release it with ``unpersist()`` once those passes are done."""
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
