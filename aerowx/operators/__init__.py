@@ -1,0 +1 @@
+"""DataFrame operators: staging, marts, reports, checks and analyses."""

@@ -1,0 +1 @@
+"""Runnable jobs: each takes (spark, data folder) and returns a DataFrame."""

@@ -1,0 +1 @@
+"""Writers: landing layouts, stored tables and views, catalog registration."""

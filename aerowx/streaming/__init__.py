@@ -1,0 +1 @@
+"""Incremental loaders and the daily weather stream (Structured Streaming)."""
