@@ -131,3 +131,28 @@ def test_daily_weather_stream_drops_late_rows_to_side_output(spark):
     assert (r["wind_severity_score"], r["visibility_severity_score"]) == (3, 4)
     late = daily.late_rows(spark, f"{root}/out").collect()
     assert [(x["raw_message"] if "raw_message" in x else x["days_late"]) for x in late] == [3]
+
+
+def test_monthly_load_reports_location_and_period(spark, sf001):
+    from aerowx import tables
+    from aerowx.plans.landing_jobs import load_month
+
+    out = _scratch() + "/flights"
+    result = load_month(spark, tables.flight_archives(spark, sf001), out, "2025-05-03T06:00:00Z")
+    assert (result.location, result.year, result.month) == (out, 2025, 4)
+    assert result.rows.select("year", "month").distinct().collect() == [("2025", "04")]
+
+
+def test_daily_load_survives_unreadable_bodies(spark):
+    from aerowx.plans.landing_jobs import load_day
+
+    # Made-up deliveries: every body is cut off mid-way.
+    rows = [(s, dt.date(2025, 4, 15), 200, '{"features": [{"prop', dt.datetime(2025, 4, 16, 2))
+            for s in ("S1", "S2", "S3")]
+    responses = spark.createDataFrame(rows, "station_id string, request_date date, status_code int, "
+                                            "body string, received_at timestamp")
+    stations = spark.createDataFrame([("S1",), ("S2",), ("S3",)], "station_id string")
+    root = _scratch()
+    result = load_day(spark, responses, stations, f"{root}/weather", "2025-04-16T02:00:00Z")
+    assert result.rows.count() == 0
+    assert [tuple(r) for r in result.summary.collect()] == [("2025-04-15", 0, 3, 3)]
