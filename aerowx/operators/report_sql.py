@@ -243,3 +243,23 @@ SELECT origin_airport, destination_airport,
          - AVG(arrival_delay_minutes) FILTER (WHERE NOT bad) AS sensitivity
 FROM b GROUP BY origin_airport, destination_airport
 """
+
+DESTINATION_WEATHER_DELAYS_SQL = MODEL_CTES + """
+SELECT w.wind_severity_score AS destination_wind_score, AVG(f.arrival_delay_minutes) AS avg_delay,
+       COUNT(*) AS flight_count
+FROM fct f JOIN daily_weather w
+  ON f.destination_airport = w.airport_code
+ AND (CASE WHEN regexp_matches(f.flight_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+           THEN TRY_CAST(substr(f.flight_date, 1, 10) AS DATE) END) = w.observation_date
+GROUP BY w.wind_severity_score
+"""
+
+CARRIER_WEATHER_SHARE_TREND_SQL = MODEL_CTES + """
+, s AS (SELECT carrier_code, year, month,
+               COALESCE(SUM(weather_delay_minutes), 0) AS weather_minutes,
+               SUM(COALESCE(carrier_delay_minutes, 0) + COALESCE(weather_delay_minutes, 0)
+                   + COALESCE(nas_delay_minutes, 0) + COALESCE(security_delay_minutes, 0)
+                   + COALESCE(late_aircraft_delay_minutes, 0)) AS cause_minutes
+        FROM stg_flights GROUP BY carrier_code, year, month)
+SELECT *, CASE WHEN cause_minutes <> 0 THEN weather_minutes / cause_minutes END AS weather_share FROM s
+"""

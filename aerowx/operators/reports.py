@@ -346,3 +346,32 @@ def unmatched_station_codes(stations: DataFrame, kept: DataFrame, stg_weather_df
               .agg(F.count(F.lit(1)).alias("observations")))
     return (unmatched.join(counts, "station_id", "left")
             .select("station_id", F.coalesce("observations", F.lit(0)).cast("long").alias("observations")))
+
+
+def destination_weather_delays(fct: DataFrame, daily: DataFrame) -> DataFrame:
+    """Mean arrival delay and count per daily worst wind rank at the
+    destination on the flight day (arrival-side weather); flights whose
+    destination had no weather that day are left out."""
+    from aerowx.operators.joins import lookup_join
+
+    keyed = fct.select("destination_airport", DELAY, text_date(F.col("flight_date")).alias("_day"))
+    right = daily.select(F.col("airport_code").alias("_w_airport"),
+                         F.col("observation_date").alias("_w_date"),
+                         F.col("wind_severity_score").alias("destination_wind_score"))
+    matched = lookup_join(keyed, right, ["destination_airport", "_day"], ["_w_airport", "_w_date"],
+                          how="inner")
+    return (matched.groupBy("destination_wind_score")
+            .agg(F.avg(DELAY).alias("avg_delay"), F.count(F.lit(1)).alias("flight_count")))
+
+
+def carrier_weather_share_trend(stg: DataFrame) -> DataFrame:
+    """Per carrier and month: weather-caused delay minutes as a share of all
+    cause minutes (NULL when a month has none), with both totals."""
+    causes = ["carrier_delay_minutes", "weather_delay_minutes", "nas_delay_minutes",
+              "security_delay_minutes", "late_aircraft_delay_minutes"]
+    total = sum((F.coalesce(F.col(c), F.lit(0.0)) for c in causes), F.lit(0.0))
+    return (stg.groupBy("carrier_code", "year", "month")
+            .agg(F.coalesce(F.sum("weather_delay_minutes"), F.lit(0.0)).alias("weather_minutes"),
+                 F.sum(total).alias("cause_minutes"))
+            .withColumn("weather_share", F.when(F.col("cause_minutes") != 0,
+                                                F.col("weather_minutes") / F.col("cause_minutes"))))

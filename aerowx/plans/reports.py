@@ -142,3 +142,13 @@ def unmatched_station_codes(spark: SparkSession, root: str) -> DataFrame:
     return reports.unmatched_station_codes(tables.stations(spark, root),
                                            staging.kept_airports(tables.airports(spark, root)),
                                            staged_weather(spark, root))
+
+
+def destination_weather_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Mean arrival delay per daily worst wind rank at the destination."""
+    return reports.destination_weather_delays(fact(spark, root), mapped_daily_weather(spark, root))
+
+
+def carrier_weather_share_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Weather share of cause minutes per carrier and month."""
+    return reports.carrier_weather_share_trend(staged_flights(spark, root))
