@@ -263,3 +263,16 @@ CARRIER_WEATHER_SHARE_TREND_SQL = MODEL_CTES + """
         FROM stg_flights GROUP BY carrier_code, year, month)
 SELECT *, CASE WHEN cause_minutes <> 0 THEN weather_minutes / cause_minutes END AS weather_share FROM s
 """
+
+STATION_DAY_COMPLETENESS_SQL = MODEL_CTES + """
+, cal AS (SELECT s.station_id, CAST(d AS DATE) AS observation_date
+          FROM stations s, generate_series(DATE '2025-01-01', DATE '2025-03-31', INTERVAL 1 DAY) t(d)),
+obs AS (SELECT airport_code AS station_id, observation_date, COUNT(*) AS readings,
+               COUNT(DISTINCT substr(observation_timestamp, 12, 2)) AS hours_covered
+        FROM stg_weather
+        WHERE observation_date BETWEEN DATE '2025-01-01' AND DATE '2025-03-31'
+        GROUP BY 1, 2)
+SELECT c.station_id, c.observation_date, COALESCE(o.readings, 0) AS readings,
+       COALESCE(o.hours_covered, 0) AS hours_covered, COALESCE(o.hours_covered, 0) / 24.0 AS hour_coverage
+FROM cal c LEFT JOIN obs o ON c.station_id = o.station_id AND c.observation_date = o.observation_date
+"""

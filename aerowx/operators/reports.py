@@ -375,3 +375,25 @@ def carrier_weather_share_trend(stg: DataFrame) -> DataFrame:
                  F.sum(total).alias("cause_minutes"))
             .withColumn("weather_share", F.when(F.col("cause_minutes") != 0,
                                                 F.col("weather_minutes") / F.col("cause_minutes"))))
+
+
+def station_day_completeness(stations: DataFrame, stg_weather_df: DataFrame,
+                             start: _dt.date = _dt.date(2025, 1, 1),
+                             end: _dt.date = _dt.date(2025, 3, 31)) -> DataFrame:
+    """Per listed station and day of [start, end]: readings, distinct hours
+    of the day with a reading (as written in the timestamp) and that count as
+    a share of 24, so thin days can be flagged before they set daily ranks.
+    Days without readings appear with zeros."""
+    calendar = stations.select(
+        "station_id", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("observation_date"))
+    observed = (stg_weather_df
+                .filter(F.col("observation_date").between(F.lit(start), F.lit(end)))
+                .groupBy(F.col("airport_code").alias("station_id"), "observation_date")
+                .agg(F.count(F.lit(1)).alias("readings"),
+                     F.countDistinct(F.substring("observation_timestamp", 12, 2)).alias("hours_covered")))
+    joined = calendar.join(observed, ["station_id", "observation_date"], "left")
+    return joined.select(
+        "station_id", "observation_date",
+        F.coalesce("readings", F.lit(0)).cast("long").alias("readings"),
+        F.coalesce("hours_covered", F.lit(0)).cast("long").alias("hours_covered"),
+        (F.coalesce("hours_covered", F.lit(0)) / F.lit(24.0)).alias("hour_coverage"))

@@ -152,3 +152,8 @@ def destination_weather_delays(spark: SparkSession, root: str) -> DataFrame:
 def carrier_weather_share_trend(spark: SparkSession, root: str) -> DataFrame:
     """Weather share of cause minutes per carrier and month."""
     return reports.carrier_weather_share_trend(staged_flights(spark, root))
+
+
+def station_day_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Readings and hours covered per listed station and day."""
+    return reports.station_day_completeness(tables.stations(spark, root), staged_weather(spark, root))

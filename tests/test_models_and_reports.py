@@ -38,6 +38,7 @@ CASES = [
     (reports.route_weather_sensitivity, report_sql.ROUTE_WEATHER_SENSITIVITY_SQL, False),
     (reports.destination_weather_delays, report_sql.DESTINATION_WEATHER_DELAYS_SQL, False),
     (reports.carrier_weather_share_trend, report_sql.CARRIER_WEATHER_SHARE_TREND_SQL, False),
+    (reports.station_day_completeness, report_sql.STATION_DAY_COMPLETENESS_SQL, False),
     (reports.rolling_7day_origin_delay, report_sql.ROLLING_7DAY_ORIGIN_DELAY_SQL, False),
     (reports.delay_cause_breakdown_by_carrier, report_sql.DELAY_CAUSE_BREAKDOWN_BY_CARRIER_SQL, False),
     (reports.hourly_departure_delays, report_sql.HOURLY_DEPARTURE_DELAYS_SQL, False),
