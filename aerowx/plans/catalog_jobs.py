@@ -18,14 +18,18 @@ def table_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
-def expose_landed_tables(spark: SparkSession, flights_root: str, weather_root: str) -> tuple[str, str]:
-    """Register the landed flight CSV (by year/month) and weather NDJSON (by
-    year/month/day) folders as external partitioned tables."""
+def expose_landed_tables(spark: SparkSession, flights_root: str, weather_root: str,
+                         flight_keys: tuple = ("year", "month"),
+                         weather_keys: tuple = ("year", "month", "day")) -> tuple[str, str]:
+    """Register the landed flight CSV and weather NDJSON folders as external
+    partitioned tables.  Folders landed by the archive loader add a
+    ``member`` level and those of the daily loader a ``station`` level; pass
+    those keys too when the folders have them."""
     flights = catalog.register_table(spark, table_name("raw_flights"), FLIGHT_SOURCE_SCHEMA,
-                                     ["year", "month"], "csv", flights_root,
+                                     list(flight_keys), "csv", flights_root,
                                      {k: v for k, v in files.FLIGHT_CSV_OPTIONS.items() if k != "mode"})
     weather = catalog.register_table(spark, table_name("raw_weather"), WEATHER_RECORD_SCHEMA,
-                                     ["year", "month", "day"], "json", weather_root)
+                                     list(weather_keys), "json", weather_root)
     return flights, weather
 
 

@@ -156,3 +156,16 @@ def test_daily_load_survives_unreadable_bodies(spark):
     result = load_day(spark, responses, stations, f"{root}/weather", "2025-04-16T02:00:00Z")
     assert result.rows.count() == 0
     assert [tuple(r) for r in result.summary.collect()] == [("2025-04-15", 0, 3, 3)]
+
+
+def test_catalog_declares_loader_folder_levels(spark):
+    root = _scratch()
+    rows = spark.createDataFrame([_flight(spark, flightdate="2025-04-01", year="2025", month="04")],
+                                 FLIGHTS_SCHEMA).withColumn("member", F.lit("ontime_2025_4.csv"))
+    landing.land_flights(rows, f"{root}/flights")
+    landing.land_weather(_records(spark, "KAAA", "01", [1.0, 2.0]), f"{root}/weather")
+    ft, wt = catalog_jobs.expose_landed_tables(spark, f"{root}/flights", f"{root}/weather",
+                                               ("year", "month", "member"),
+                                               ("year", "month", "day", "station"))
+    parts = sorted(tuple(r) for r in catalog_jobs.partition_listing(spark, ft, wt).collect())
+    assert parts == [("flights", "2025", "04", None, 1), ("weather", "2025", "03", "01", 2)]
