@@ -27,6 +27,7 @@ def _flight(spark, **values):
 
 
 def test_flight_csv_round_trip_keeps_text(spark):
+    # Made-up flight rows with a quoted comma, padding, quotes and blanks.
     out = _scratch() + "/flights"
     rows = [_flight(spark, flightdate="2025-03-01", origincityname="Town, ST", distance=" 620.00 ",
                     dest='say "hi"', year="2025", month="03"),
