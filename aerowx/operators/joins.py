@@ -82,7 +82,8 @@ def checked_small_side(small: DataFrame, max_bytes: int | None = None) -> tuple[
     and decide whether it may be broadcast.
 
     Returns the cached frame and True when rows × estimated row width is
-    within ``max_bytes``.  A lost cached block is recomputed from lineage.
+    within ``max_bytes``.  A lost cached block is recomputed from lineage,
+    and an equal plan cached again reuses the same cache entry.
     """
     spark = small.sparkSession
     limit = max_broadcast_bytes(spark) if max_bytes is None else max_bytes
