@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from aerowx.llm.hashing import U, range_hashes
+from aerowx.llm.hashing import U, mix, range_hashes
 
 #: Windows that are looked at together; small enough for a core's cache.
 BLOCK = 1 << 16
@@ -67,7 +67,8 @@ def find_runs(gram: Callable[[int, int], np.ndarray], size: int, starts: np.ndar
         breaks = np.append(np.flatnonzero(fresh | ~inside), count)
         last = breaks[np.searchsorted(breaks, first, "right")]
         content = range_hashes(hashes, first, last + window - gram_size)
-        found.append((hashes[place[first]], content, first + at, last - first))
+        # The smallest hashes lie close together: mixed again, they spread evenly over the key ranges.
+        found.append((mix(hashes[place[first]]), content, first + at, last - first))
     if not found:
         return Runs(np.zeros(0, U), np.zeros(0, U), np.zeros(0, np.int64), np.zeros(0, np.int64))
     return Runs(*(np.concatenate(x) for x in zip(*found, strict=True)))
