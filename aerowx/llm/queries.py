@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerowx.llm.substring_dedup import remove_repeated_passages
 from aerowx.llm.suffix_dedup import remove_repeated_bytes
 
 
@@ -11,6 +12,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once word sequences that the corpus holds more than once are removed."""
+    return remove_repeated_passages(_table(spark, folder, "documents"), keep_text=False).drop("kept")
+
+
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once byte strings that the corpus had before are removed."""
     return remove_repeated_bytes(_table(spark, folder, "documents"), keep_text=False).drop("kept")

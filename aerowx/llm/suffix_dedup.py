@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 
 from aerowx.llm import buckets as b
 from aerowx.llm.hashing import BASE, U, mix
+from aerowx.llm.suffix_buckets import first_buckets, refine
 from aerowx.llm.window_runs import BLOCK, Runs, expand, find_runs, merge, ordered, stretches
 
 #: Bytes of a string that counts as repeated.
@@ -163,37 +164,15 @@ def _settle(table: pa.Table, window: int):
     yield b.parcels([(int(s), key_range, b.pack(begin[to == s], end[to == s])) for s in np.unique(to)])
 
 
-def _bucket_starts(keys: np.ndarray) -> np.ndarray:
-    """For sorted keys, the index at which each one's bucket of equal keys starts."""
-    fresh = np.ones(len(keys), bool)
-    fresh[1:] = keys[1:] != keys[:-1]
-    at = np.flatnonzero(fresh)
-    return np.repeat(at, np.diff(np.append(at, len(keys))))
-
-
 def first_windows(data: np.ndarray, windows: np.ndarray, age: np.ndarray, window: int) -> np.ndarray:
-    """Which windows are the first of their content, by ``age``, in a byte array.
-
-    Every bucket is named by the index at which it starts in suffix order, so
-    refining a bucket never renames the others.
-    """
+    """Which windows are the first of their content, by ``age``, in a byte array."""
     depth = -(-window // 4)
     gram = _gram_hashes(np.concatenate([data, np.zeros(window, np.uint8)]), depth)
     hashes = np.concatenate([gram(at, min(BLOCK, len(data) - at)) for at in range(0, len(data), BLOCK)])
-    order = np.argsort(hashes)
-    names = np.zeros(len(data) + window, np.uint32)
-    starts = _bucket_starts(hashes[order])
-    names[order] = starts
-    del hashes
-    open_places = np.sort(order[_shared(starts)])
+    names, open_places = first_buckets(hashes, window)
     while depth < window:
         step = min(depth, window - depth)
-        keys = names[open_places].astype(U) << U(32) | names[open_places + step]
-        order = np.argsort(keys)
-        keys = keys[order]
-        old, new = _bucket_starts(keys >> U(32)), _bucket_starts(keys)
-        names[open_places[order]] = (keys >> U(32)).astype(np.int64) + new - old
-        open_places = np.sort(open_places[order][_shared(new)])
+        open_places = refine(names, open_places, step)
         depth += step
     keys = np.sort(names[windows].astype(U) << U(32) | age.astype(U))
     first = np.ones(len(keys), bool)
@@ -203,15 +182,6 @@ def first_windows(data: np.ndarray, windows: np.ndarray, age: np.ndarray, window
     return oldest[age]
 
 
-def _shared(starts: np.ndarray) -> np.ndarray:
-    """Which members of sorted buckets are not alone."""
-    out = np.zeros(len(starts), bool)
-    same = starts[1:] == starts[:-1]
-    out[1:] |= same
-    out[:-1] |= same
-    return out
-
-
 def _cut(table: pa.Table, sent: pa.Table, keep_text: bool) -> pa.Table:
     """Take the repeated spans out of every text of a bucket."""
     texts = b.Texts(table)
