@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerowx.llm.jaccard_join import link_similar
 from aerowx.llm.substring_dedup import remove_repeated_passages
 from aerowx.llm.suffix_dedup import remove_repeated_bytes
 
@@ -20,3 +21,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once byte strings that the corpus had before are removed."""
     return remove_repeated_bytes(_table(spark, folder, "documents"), keep_text=False).drop("kept")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates of every document, by Jaccard similarity of five-word shingles."""
+    return link_similar(_table(spark, folder, "documents"))
