@@ -29,5 +29,5 @@ def connect(links: DataFrame) -> DataFrame:
         return edges.toDF("node", "root")
     roots = steps.pop()
     while steps:
-        roots = steps.pop().join(roots.toDF("root", "further"), "root", "left").select("node", F.coalesce("further", "root").alias("root"))
+        roots = steps.pop().join(roots.toDF("root", "further"), "root", "left").select("node", F.coalesce("further", "root").alias("root")).checkpoint()
     return roots

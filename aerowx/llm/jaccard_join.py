@@ -139,12 +139,20 @@ def _tell(table: pa.Table, percent: int, count: int):
     bucket = table["bucket"][0].as_py()
     signature = np.sort(_Sets(b.Texts(table)).segments(percent)[1])
     at = b.cuts(signature, count)
-    yield b.parcels([(k, bucket, signature[i:j].tobytes()) for k, (i, j) in enumerate(zip(at, at[1:], strict=False)) if j > i])
+    short = (signature >> U(16)).view(np.uint8).reshape(-1, 8)[:, :6]
+    yield b.parcels([(k, bucket, short[i:j].tobytes()) for k, (i, j) in enumerate(zip(at, at[1:], strict=False)) if j > i])
+
+
+def _long(packed: np.ndarray) -> np.ndarray:
+    """Six-byte numbers as unsigned 64-bit ones."""
+    values = np.zeros((len(packed) // 6, 8), np.uint8)
+    values[:, :6] = packed.reshape(-1, 6)
+    return values.view(U).ravel()
 
 
 def _weigh(table: pa.Table):
     """Answer with the cost of each signature: 0 if it occurs once, else the bits of its count."""
-    rows = [(r["source"], np.frombuffer(r["data"], U)) for r in table.to_pylist()]
+    rows = [(r["source"], _long(np.frombuffer(r["data"], np.uint8))) for r in table.to_pylist()]
     signature = np.concatenate([r[1] for r in rows])
     order = np.argsort(signature)
     ordered = signature[order]
@@ -244,9 +252,7 @@ def _verify(table: pa.Table, sent: pa.Table, percent: int) -> pa.Table:
             crowds.append(np.stack(b.unpack(row["data"], np.int64, np.int64)))
             continue
         number, size, which, partner, packed = b.unpack(row["data"], np.int64, np.int64, np.int64, np.int64, np.uint8)
-        values = np.zeros((len(packed) // 6, 8), np.uint8)
-        values[:, :6] = packed.reshape(-1, 6)
-        values, ends = values.view(U).ravel(), np.cumsum(size)
+        values, ends = _long(packed), np.cumsum(size)
         own = known[np.searchsorted(sets.number, partner, sorter=known)]
         for i, mine in zip(which.tolist(), own.tolist(), strict=True):
             theirs, ours = values[ends[i] - size[i] : ends[i]], sets.of(mine)
@@ -270,8 +276,8 @@ def _verify(table: pa.Table, sent: pa.Table, percent: int) -> pa.Table:
 def _between_classes(found: DataFrame, roots: DataFrame) -> DataFrame:
     """Pairs of sets that share a crowded segment but no class yet."""
     crowd = found.where(F.col("kind") == CROWD).select(F.col("a").alias("segment"), F.col("b").alias("node"))
-    crowd = crowd.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = crowd.groupBy("segment").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("segment")
+    crowd = crowd.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).checkpoint()
+    mixed = crowd.groupBy("segment").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("segment").checkpoint()
     crowd = crowd.join(mixed, "segment").select("segment", "node", "root")
     other = crowd.toDF("segment", "other", "other_root")
     return crowd.join(other, "segment").where("root < other_root").select("node", "other").distinct().checkpoint()
@@ -281,7 +287,8 @@ def _compare_rest(docs: DataFrame, found: DataFrame, pairs: DataFrame, percent:
     """Links among given pairs of sets, from one document of each."""
     named = pairs.select(F.explode(F.array("node", "other")).alias("a")).distinct()
     holders = found.where(F.col("kind") == DOCUMENT).join(named, "a").groupBy("a").agg(F.max("doc_id").alias("doc_id"))
-    dealt = b.deal(docs.select("doc_id", "text").join(holders.select("doc_id").distinct(), "doc_id", "left_semi"), count)
+    ids = holders.select(F.col("doc_id").alias("held")).distinct()
+    dealt = b.deal(docs.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("held")), "left_semi"), count)
     places = dealt.mapInArrow(b.whole(_places), "number long, bucket int").groupBy("number").agg(F.min("bucket").alias("bucket"))
     placed = pairs.join(places.toDF("node", "target"), "node").join(places.toDF("other", "to"), "other")
     asked = placed.select("target", "node", "other", "to").repartitionById(count, "target").mapInArrow(b.whole(_ask_rest), b.PARCEL)
