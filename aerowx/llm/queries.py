@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerowx.llm.embedding_dedup import link_embeddings
 from aerowx.llm.jaccard_join import link_similar
+from aerowx.llm.license_scan import scan_licenses
+from aerowx.llm.packing import pack_documents
 from aerowx.llm.substring_dedup import remove_repeated_passages
 from aerowx.llm.suffix_dedup import remove_repeated_bytes
 
@@ -26,3 +29,18 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates of every document, by Jaccard similarity of five-word shingles."""
     return link_similar(_table(spark, folder, "documents"))
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of embeddings with equal labels and nearly equal directions."""
+    return link_embeddings(_table(spark, folder, "embeddings"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document stands in the training sequences."""
+    return pack_documents(_table(spark, folder, "documents"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices of every document; the columns n_base and base_labels hold licences called by name."""
+    return scan_licenses(_table(spark, folder, "documents")).withColumnsRenamed({"n_names": "n_base", "name_labels": "base_labels"})
