@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerowx.llm.decontamination import find_leaks
 from aerowx.llm.embedding_dedup import link_embeddings
 from aerowx.llm.jaccard_join import link_similar
+from aerowx.llm.language_model import score_texts
 from aerowx.llm.license_scan import scan_licenses
 from aerowx.llm.packing import pack_documents
 from aerowx.llm.substring_dedup import remove_repeated_passages
 from aerowx.llm.suffix_dedup import remove_repeated_bytes
+from aerowx.llm.toxicity import score_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +47,18 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices of every document; the columns n_base and base_labels hold licences called by name."""
     return scan_licenses(_table(spark, folder, "documents")).withColumnsRenamed({"n_names": "n_base", "name_labels": "base_labels"})
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents."""
+    return find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model learnt from nine tenths of them."""
+    return score_texts(_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is."""
+    return score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
