@@ -35,10 +35,14 @@ def bucket_count(docs: DataFrame, text: str = "text") -> int:
     return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // BUCKET_BYTES))
 
 
-def deal(docs: DataFrame, count: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Columns doc_id, text, digest and bucket; copies of a text spread over the buckets by their ids."""
-    body = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), body.alias("text"), F.xxhash64(body).alias("digest"))
+def deal(docs: DataFrame, count: int, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Columns doc_id, text, digest and bucket; copies of a text spread over the buckets by their ids.
+
+    The columns named in ``carry`` go along in a struct, ``rest``.
+    """
+    body = F.coalesce("text", F.lit(""))
+    rest = [F.struct(*carry).alias("rest")] if carry else []
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), body.alias("text"), F.xxhash64(body).alias("digest"), *rest)
     return rows.withColumn("bucket", _slot(F.xxhash64("doc_id", "digest"), count)).repartitionById(count, "bucket")
 
 
@@ -52,7 +56,7 @@ class Texts:
     def __init__(self, table: pa.Table):
         ids = pc.fill_null(table["doc_id"], int(NO_ID)).to_numpy()
         order = np.lexsort((table["digest"].to_numpy(), ids))
-        self.ids = ids[order]
+        self.ids, self.rest = ids[order], table["rest"].take(pa.array(order)) if "rest" in table.column_names else None
         texts = table["text"].cast(pa.binary()).to_pylist()
         parts = [texts[i] for i in order]
         lengths = np.fromiter(map(len, parts), np.int64, len(parts))
@@ -120,3 +124,9 @@ def owner(keys: np.ndarray, count: int) -> np.ndarray:
 def cuts(sorted_keys: np.ndarray, count: int) -> np.ndarray:
     """Where each key range begins and ends in sorted keys."""
     return np.searchsorted(owner(sorted_keys, count), np.arange(count + 1))
+
+
+def lookup(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """Short rows for a join: sent to every executor if there are at most ``most`` of them, else shuffled."""
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if rows.count() <= most else rows

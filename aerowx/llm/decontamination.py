@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from aerowx.llm.buckets import lookup
 from aerowx.llm.hashing import U, grams, mix
 from aerowx.llm.license_scan import _hash, _look_up, _read
 
@@ -53,7 +54,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The documents that hold no benchmark item."""
     leaked = find_leaks(docs, benchmark, similarity).select(F.col("doc_id").alias("leaked")).distinct()
-    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("leaked")), "left_anti")
+    return docs.join(lookup(leaked), F.col("doc_id").eqNullSafe(F.col("leaked")), "left_anti")
 
 
 def _shingles(hashes: np.ndarray, size: int) -> np.ndarray:

@@ -70,6 +70,20 @@ def link_similar(docs: DataFrame, percent: int = PERCENT, group: int = GROUP) ->
     return members.join(smallest, "root", "left").select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
 
 
+def keep_one_of_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """The documents, all columns included, without near duplicates: the one with the smallest id of each class stays.
+
+    Of repeated rows one stays.
+    """
+    classes = link_similar(docs, percent).checkpoint()
+    own = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    ids = classes.where(own).groupBy(F.col("doc_id").alias("id")).agg(F.count("*").alias("rows"))
+    gone, again = b.lookup(classes.where(~own).select(F.col("doc_id").alias("id")).distinct()), b.lookup(ids.where("rows > 1"))
+    same = F.col("doc_id").eqNullSafe(F.col("id"))
+    left = docs.join(gone, same, "left_anti")
+    return left.join(again, same, "left_anti").union(docs.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 class _Sets:
     """Sorted shingle hashes of every text of a bucket, end to end."""
 

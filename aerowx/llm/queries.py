@@ -13,9 +13,11 @@ from aerowx.llm.packing import pack_documents
 from aerowx.llm.substring_dedup import remove_repeated_passages
 from aerowx.llm.suffix_dedup import remove_repeated_bytes
 from aerowx.llm.toxicity import score_toxicity
+from aerowx.session import workspace
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    workspace(spark)  # operators store intermediate rows in the session's checkpoint folder
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

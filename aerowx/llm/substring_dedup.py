@@ -35,7 +35,7 @@ WINDOW = 35
 #: Words of the grams that anchors are chosen from.
 GRAM = 4
 UNIQUE, REPEATED, ASKS, REPEATED_AND_TOLD = 0, 1, 2, 3
-RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept binary"
+RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept string"
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, keep_text: bool = True) -> DataFrame:
@@ -150,9 +150,9 @@ def _cut(table: pa.Table, sent: pa.Table, keep_text: bool) -> pa.Table:
             parts = [parts[i] for i in np.flatnonzero(~gone[head:tail])]
         text = b" ".join(parts)
         digests.append(hashlib.sha256(text).hexdigest())
-        kept.append(text if keep_text else None)
+        kept.append(text.decode() if keep_text else None)
     removed = np.concatenate([[0], np.cumsum(gone)])
     return pa.Table.from_pydict({
         "doc_id": texts.id_column(), "n_words": found.tails - found.heads, "n_removed": removed[found.tails] - removed[found.heads],
-        "kept_sha256": digests, "kept": pa.array(kept, pa.binary()),
+        "kept_sha256": digests, "kept": pa.array(kept, pa.string()),
     })

@@ -25,7 +25,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from aerowx.llm import buckets as b
 from aerowx.llm.hashing import BASE, U, mix
@@ -37,21 +37,30 @@ WINDOW = 100
 #: Bytes of the grams that anchors are chosen from.
 GRAM = 20
 UNIQUE, REPEATED, CONTESTED = 0, 1, 2
-RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
 
 
-def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW, keep_text: bool = True) -> DataFrame:
-    """One row per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256 and the kept bytes.
+def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW, keep_text: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256 and the kept text.
 
-    The column ``kept`` is null unless ``keep_text``.
+    The column ``kept`` is null unless ``keep_text``; characters that were cut in
+    two are left out of it.  Columns named in ``carry`` come back in a struct, ``rest``.
     """
     count = b.bucket_count(docs)
-    dealt = b.deal(docs, count)
+    dealt = b.deal(docs, count, carry)
     offers = b.send(dealt, partial(_offer, window=window, count=count), count)
     verdicts = b.send(offers, _judge, count)
     contested = b.visit(dealt, verdicts, partial(_contest, window=window, count=count), b.PARCEL).repartitionById(count, "target")
     spans = b.send(contested, partial(_settle, window=window), count)
-    return b.visit(dealt, spans, partial(_cut, keep_text=keep_text), RESULT)
+    rest = f", rest {dealt.schema['rest'].dataType.simpleString()}" if carry else ""
+    return b.visit(dealt, spans, partial(_cut, keep_text=keep_text), RESULT + rest)
+
+
+def strip_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The documents, all columns included, with repeated byte strings taken out of their texts."""
+    carry = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
+    cut = remove_repeated_bytes(docs, window, carry=carry)
+    return cut.select(*(F.col("rest")[c].alias(c) if c in carry else F.col({"text": "kept"}.get(c, c)).alias(c) for c in docs.columns))
 
 
 def _gram_hashes(data: np.ndarray, size: int):
@@ -197,9 +206,10 @@ def _cut(table: pa.Table, sent: pa.Table, keep_text: bool) -> pa.Table:
             at = end[k]
         text = b"".join([*pieces, view[at:stop]])
         digests.append(hashlib.sha256(text).hexdigest())
-        kept.append(text if keep_text else None)
+        kept.append(text.decode(errors="ignore") if keep_text else None)
     removed = np.concatenate([[0], np.cumsum(end - begin)])
+    rest = {} if texts.rest is None else {"rest": texts.rest}
     return pa.Table.from_pydict({
         "doc_id": texts.id_column(), "n_bytes": texts.ends - texts.starts, "n_removed": removed[last] - removed[first],
-        "n_spans": last - first, "kept_sha256": digests, "kept": pa.array(kept, pa.binary()),
+        "n_spans": last - first, "kept_sha256": digests, "kept": pa.array(kept, pa.string()), **rest,
     })
