@@ -15,7 +15,7 @@ exactly.
 Copies of one set count as one.  Where many sets share a segment, each is
 compared with the first of them; after the links found have been joined into
 classes, sets of different classes that still share such a segment are compared
-with each other.  So a large group of near copies costs one comparison each, and
+with each other, unless counts of their hashes alone rule a link out.  So a large group of near copies costs one comparison each, and
 no link between classes is lost.
 
 Letters A to Z are lower-cased and words are separated by white space.  Texts of
@@ -46,7 +46,9 @@ PERCENT = 75
 GROUP = 8
 HASH_BITS = 44
 DOC_SLICE = 1 << (64 - HASH_BITS)
-FOUND = "kind int, a long, b long, doc_id long, size long"
+#: Cells that a set's hashes are counted in, for a lower bound of how much two sets differ.
+CELLS = 128
+FOUND = "kind int, a long, b long, doc_id long, size long, sketch binary"
 LINK, DOCUMENT, CROWD = 0, 1, 2
 
 
@@ -60,7 +62,7 @@ def link_similar(docs: DataFrame, percent: int = PERCENT, group: int = GROUP) ->
     found = _compare(dealt, asked, percent, count).checkpoint()
     links = found.where(F.col("kind") == LINK).select("a", "b")
     roots = connect(links)
-    rest = _between_classes(found, roots)
+    rest = _between_classes(found, roots, percent)
     if not rest.isEmpty():
         links = links.union(_compare_rest(docs, found, rest, percent, count))
         roots = connect(links)
@@ -113,6 +115,12 @@ class _Sets:
     def of(self, i: int) -> np.ndarray:
         return self.value[self.bounds[i] : self.bounds[i + 1]]
 
+    def sketches(self) -> list[bytes]:
+        """How many hashes of each set fall into each of CELLS equal parts of their range, 255 at most."""
+        cell = np.repeat(np.arange(len(self.size)) * CELLS, self.size) + (self.value * U(CELLS) >> U(HASH_BITS)).astype(np.int64)
+        counts = np.minimum(np.bincount(cell, minlength=len(self.size) * CELLS), 255).astype(np.uint8).tobytes()
+        return [counts[i : i + CELLS] for i in range(0, len(counts), CELLS)]
+
     def distinct(self) -> np.ndarray:
         """One document for each set that is not empty."""
         first = np.unique(self.number, return_index=True)[1]
@@ -284,17 +292,35 @@ def _verify(table: pa.Table, sent: pa.Table, percent: int) -> pa.Table:
         pa.chunked_array([pa.array(links[1]), none, pa.array(crowds[1])]),
         pa.chunked_array([gaps[0], texts.id_column(), gaps[1]]),
         pa.chunked_array([gaps[0], pa.array(sets.size), gaps[1]]),
-    ], names=["kind", "a", "b", "doc_id", "size"])
+        pa.chunked_array([gaps[0].cast(pa.binary()), pa.array(sets.sketches(), pa.binary()), gaps[1].cast(pa.binary())]),
+    ], names=["kind", "a", "b", "doc_id", "size", "sketch"])
 
 
-def _between_classes(found: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs of sets that share a crowded segment but no class yet."""
+def _between_classes(found: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that share a crowded segment but no class yet, and that may be similar enough."""
     crowd = found.where(F.col("kind") == CROWD).select(F.col("a").alias("segment"), F.col("b").alias("node"))
     crowd = crowd.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).checkpoint()
     mixed = crowd.groupBy("segment").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("segment").checkpoint()
-    crowd = crowd.join(mixed, "segment").select("segment", "node", "root")
-    other = crowd.toDF("segment", "other", "other_root")
-    return crowd.join(other, "segment").where("root < other_root").select("node", "other").distinct().checkpoint()
+    sets = found.where(F.col("kind") == DOCUMENT).select(F.col("a").alias("node"), "size", "sketch").dropDuplicates(["node"])
+    crowd = crowd.join(mixed, "segment").join(sets, "node").select("segment", "node", "root", "size", "sketch")
+    return crowd.groupBy("segment").applyInArrow(lambda rows: _may_link(rows, percent), "node long, other long").distinct().checkpoint()
+
+
+def _may_link(table: pa.Table, percent: int) -> pa.Table:
+    """Pairs of different classes whose counts differ by no more than those of similar sets can."""
+    node, root, size = (table[c].to_numpy() for c in ("node", "root", "size"))
+    counts = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, CELLS)
+    classes, of, members = np.unique(root, return_inverse=True, return_counts=True)
+    few, pairs = np.flatnonzero(of != members.argmax()), [np.zeros((2, 0), np.int64)]
+    step = max(1, (1 << 24) // (len(node) * CELLS))
+    for at in range(0, len(few), step):
+        rows = few[at : at + step]
+        apart = (np.maximum(counts[rows, None], counts) - np.minimum(counts[rows, None], counts)).sum(axis=2, dtype=np.int64)
+        near = (apart * (100 + percent) <= (100 - percent) * (size[rows, None] + size)) & (root[rows, None] != root)
+        i, j = np.nonzero(near)
+        pairs.append(np.stack([np.minimum(node[rows[i]], node[j]), np.maximum(node[rows[i]], node[j])]))
+    a, b_ = np.unique(np.concatenate(pairs, axis=1), axis=1)
+    return pa.Table.from_arrays([pa.array(a), pa.array(b_)], names=["node", "other"])
 
 
 def _compare_rest(docs: DataFrame, found: DataFrame, pairs: DataFrame, percent: int, count: int) -> DataFrame:
