@@ -292,7 +292,7 @@ def _verify(table: pa.Table, sent: pa.Table, percent: int) -> pa.Table:
         pa.chunked_array([pa.array(links[1]), none, pa.array(crowds[1])]),
         pa.chunked_array([gaps[0], texts.id_column(), gaps[1]]),
         pa.chunked_array([gaps[0], pa.array(sets.size), gaps[1]]),
-        pa.chunked_array([gaps[0].cast(pa.binary()), pa.array(sets.sketches(), pa.binary()), gaps[1].cast(pa.binary())]),
+        pa.chunked_array([pa.nulls(len(gaps[0]), pa.binary()), pa.array(sets.sketches(), pa.binary()), pa.nulls(len(gaps[1]), pa.binary())]),
     ], names=["kind", "a", "b", "doc_id", "size", "sketch"])
 
 
