@@ -31,9 +31,12 @@ SIGNIFICANT_DELAY_MIN = 15.0
 
 
 def lenient_double(c: Column | str) -> Column:
-    """Trimmed text to double; blank or non-numeric text gives NULL, never an error."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.nullif(F.trim(c), F.lit("")).try_cast("double")
+    """Trimmed text to double; anything but a plain number gives NULL, never an error.
+
+    A cast alone would also take ``NaN``, ``inf`` and ``12d`` for numbers.
+    """
+    c = F.trim(F.col(c) if isinstance(c, str) else c)
+    return F.when(c.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), c.try_cast("double"))
 
 
 def wind_severity(speed_kmh: Column) -> Column:

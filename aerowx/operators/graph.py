@@ -9,13 +9,13 @@ so the lineage stays one step long however many rounds the graph needs.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerowx.operators.joins import materialize
 
-MAX_ROUNDS = 1000
-
 
 def route_edges(stg: DataFrame, directed: bool, drop_blank: bool = True) -> DataFrame:
     """Distinct (src, dst) airport pairs flown; both directions when undirected."""
@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges.select("src", F.col("src").alias("dst"))).distinct())
     labels = materialize(edges.select(F.col("src").alias("v")).distinct()
                          .withColumn("label", F.col("v")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         offered = (edges.join(labels, edges["src"] == labels["v"])
                    .groupBy(F.col("dst").alias("v")).agg(F.min("label").alias("label")))
         nxt = materialize(offered)
@@ -55,7 +55,7 @@ def hops_from(edges: DataFrame, source: str) -> DataFrame:
     edges = materialize(edges)
     visited = materialize(spark.createDataFrame([(source, 0)], "airport_code string, hops int"))
     frontier = visited
-    for depth in range(1, MAX_ROUNDS):
+    for depth in count(1):
         reached = (frontier.join(edges, frontier["airport_code"] == edges["src"])
                    .select(F.col("dst").alias("airport_code")).distinct())
         new = materialize(reached.join(visited, "airport_code", "left_anti")

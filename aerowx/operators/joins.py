@@ -78,16 +78,16 @@ def computed_once(df: DataFrame) -> DataFrame:
 
 
 def checked_small_side(small: DataFrame, max_bytes: int | None = None) -> tuple[DataFrame, bool]:
-    """Compute ``small`` once (cached, so the join reuses it), count its rows
-    and decide whether it may be broadcast.
+    """Store ``small`` in the checkpoint folder, count its rows and decide
+    whether it may be broadcast.
 
-    Returns the cached frame and True when rows × estimated row width is
-    within ``max_bytes``.  A lost cached block is recomputed from lineage,
-    and an equal plan cached again reuses the same cache entry.
+    Returns the stored frame and True when rows × estimated row width is
+    within ``max_bytes``.  Nothing stays cached, so files that were replaced
+    are read anew by the next call.  Runs Spark jobs while the plan is built.
     """
     spark = small.sparkSession
     limit = max_broadcast_bytes(spark) if max_bytes is None else max_bytes
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    small = materialize(small)
     rows = small.count()
     return small, rows * estimated_row_bytes(small) <= limit
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -26,15 +26,15 @@ KEY_COLUMNS = ["flight_date", "carrier_code", "flight_number", "origin_airport",
 
 
 def pre_departure_features(fct: DataFrame) -> DataFrame:
-    """Numeric pre-departure columns: weather (NULL kept for the imputer),
-    a has-weather flag, distance and calendar parts."""
+    """Numeric pre-departure columns: weather (0 where
+    missing, beside a has-weather flag), distance and calendar parts."""
     day = text_date(F.col("flight_date"))
     out = fct
     for c in CATEGORICAL:
         out = out.withColumn(c, F.when(F.col(c).isNull() | (F.trim(F.col(c)) == ""), F.lit(MISSING))
                              .otherwise(F.col(c)))
     for c in WEATHER_MEASURE_COLUMNS:
-        out = out.withColumn(f"_f_{c}", F.col(c).cast("double"))
+        out = out.withColumn(f"_f_{c}", F.coalesce(F.col(c).cast("double"), F.lit(0.0)))
     return (out.withColumn("_f_has_weather", F.col("wind_severity_score").isNotNull().cast("double"))
             .withColumn("_f_distance", F.coalesce(F.col("distance_miles"), F.lit(0.0)))
             .withColumn("_f_weekday", F.coalesce(F.weekday(day), F.lit(0)).cast("double"))
@@ -55,13 +55,12 @@ def _stages():
     indexers = [StringIndexer(inputCol=c, outputCol=f"_i_{c}", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"_i_{c}" for c in CATEGORICAL],
                             outputCols=[f"_o_{c}" for c in CATEGORICAL], handleInvalid="keep")
-    imputer = Imputer(inputCols=weather, outputCols=[f"{c}_imp" for c in weather], strategy="mean")
     assembler = VectorAssembler(
-        inputCols=[f"{c}_imp" for c in weather] + ["_f_has_weather", "_f_distance", "_f_weekday",
+        inputCols=weather + ["_f_has_weather", "_f_distance", "_f_weekday",
                                                    "_f_monthday"]
         + [f"_o_{c}" for c in CATEGORICAL],
         outputCol="_features", handleInvalid="keep")
-    return indexers + [encoder, imputer, assembler]
+    return indexers + [encoder, assembler]
 
 
 def _split(fct: DataFrame, train_months: tuple, score_month: str):

@@ -123,10 +123,11 @@ def publish_staging_views(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_fact_month(spark: SparkSession, root: str, fact_path: str, year: str, month: str) -> str:
     """Rebuild one (year, month) partition of a stored fact from the landed
-    tables; other partitions are not rewritten.  Idempotent."""
+    tables, also when nothing is left of it; other partitions are not rewritten.  Idempotent."""
     flights = tables.flights(spark, root).filter((F.col("year") == year) & (F.col("month") == month))
     fct = marts.fct_delay_weather(staging.stg_flights(flights), mapped_daily_weather(spark, root))
-    return replace_partitions(fct, fact_path, ["year", "month"])
+    publish_table(fct.drop("year", "month"), f"{fact_path}/year={year}/month={month}")
+    return fact_path
 
 
 def fact_month_refresh(spark: SparkSession, root: str, year: str = "2025", month: str = "02") -> DataFrame:

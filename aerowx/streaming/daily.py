@@ -42,10 +42,10 @@ def run_daily_weather_stream(spark: SparkSession, inbox: str, out: str, checkpoi
     counting = staged.filter(F.col("days_late") <= allowed_lateness_days)
     late = staged.filter(F.col("days_late") > allowed_lateness_days)
 
-    watermark_days = allowed_lateness_days + 1
+    # No watermark: one reading dated ahead would shut out the days before it.
+    # The state is one row for each station and day.
     summary = (counting
                .withColumn("_day_ts", F.col("observation_date").cast("timestamp"))
-               .withWatermark("_day_ts", f"{watermark_days} days")
                .groupBy("airport_code", "_day_ts")
                .agg(*daily_weather_aggregates()))
 
