@@ -1,48 +1,9 @@
-"""Reference SQL of the data checks and quarantines, for DuckDB over the
+"""Reference SQL of the quarantines, for DuckDB over the
 landed tables; the tests compare the DataFrame jobs with it."""
 
-from aerowx.operators.model_sql import MODEL_CTES
 from aerowx.schemas import FLIGHT_SOURCE_COLUMNS
 
-_NOT_NULL_ROWS = """
-SELECT 'flights' AS table_name, 'origin' AS column_name, COUNT(*) FILTER (WHERE origin IS NULL) AS failures FROM flights
-UNION ALL SELECT 'flights', 'dest', COUNT(*) FILTER (WHERE dest IS NULL) FROM flights
-UNION ALL SELECT 'flights', 'flightdate', COUNT(*) FILTER (WHERE flightdate IS NULL) FROM flights
-UNION ALL SELECT 'weather', 'station_id', COUNT(*) FILTER (WHERE station_id IS NULL) FROM weather
-UNION ALL SELECT 'weather', 'timestamp', COUNT(*) FILTER (WHERE timestamp IS NULL) FROM weather
-UNION ALL SELECT 'stg_flights', 'flight_date', COUNT(*) FILTER (WHERE flight_date IS NULL) FROM stg_flights
-UNION ALL SELECT 'stg_flights', 'carrier_code', COUNT(*) FILTER (WHERE carrier_code IS NULL) FROM stg_flights
-UNION ALL SELECT 'stg_flights', 'origin_airport', COUNT(*) FILTER (WHERE origin_airport IS NULL) FROM stg_flights
-UNION ALL SELECT 'stg_flights', 'destination_airport', COUNT(*) FILTER (WHERE destination_airport IS NULL) FROM stg_flights
-UNION ALL SELECT 'stg_weather', 'airport_code', COUNT(*) FILTER (WHERE airport_code IS NULL) FROM stg_weather
-UNION ALL SELECT 'stg_weather', 'observation_date', COUNT(*) FILTER (WHERE observation_date IS NULL) FROM stg_weather
-UNION ALL SELECT 'fct_delay_weather', 'delay_risk_score', COUNT(*) FILTER (WHERE delay_risk_score IS NULL) FROM fct
-UNION ALL SELECT 'dim_airports', 'airport_code', COUNT(*) FILTER (WHERE airport_code IS NULL) FROM dim_airports
-"""
-
-CHECK_NOT_NULL_SQL = MODEL_CTES + _NOT_NULL_ROWS
-
-CHECK_UNIQUE_SQL = MODEL_CTES + """
-SELECT airport_code AS value, COUNT(*) AS n_records FROM dim_airports
-WHERE airport_code IS NOT NULL GROUP BY airport_code HAVING COUNT(*) > 1
-"""
-
-QUALITY_REPORT_SQL = MODEL_CTES + f"""
-, checks AS (
-  SELECT table_name, column_name, 'not_null' AS check_name, failures FROM ({_NOT_NULL_ROWS})
-  UNION ALL
-  SELECT 'dim_airports', 'airport_code', 'unique',
-         (SELECT COUNT(*) FROM (SELECT airport_code FROM dim_airports WHERE airport_code IS NOT NULL
-                                GROUP BY airport_code HAVING COUNT(*) > 1)))
-SELECT table_name, column_name, check_name, failures,
-       CASE WHEN failures = 0 THEN 'pass'
-            WHEN table_name = 'fct_delay_weather' AND column_name = 'delay_risk_score' THEN 'warn'
-            ELSE 'fail' END AS status
-FROM checks
-"""
-
 _FIELDS = "[" + ", ".join(FLIGHT_SOURCE_COLUMNS) + "]"
-
 _BAD_MEASURE = ("({c} IS NOT NULL AND trim({c}) <> '' AND TRY_CAST(trim({c}) AS DOUBLE) IS NULL)")
 
 FLIGHT_ROW_QUARANTINE_SQL = f"""
