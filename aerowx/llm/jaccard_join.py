@@ -13,10 +13,12 @@ most documents at once.  Sets that share one of the others are compared
 exactly.
 
 Copies of one set count as one.  Where many sets share a segment, each is
-compared with the first of them; after the links found have been joined into
-classes, sets of different classes that still share such a segment are compared
-with each other, unless counts of their hashes alone rule a link out.  So a large group of near copies costs one comparison each, and
-no link between classes is lost.
+compared with the first of them.  The links found are joined into classes.  Sets
+of different classes that still share such a segment are then compared with each
+other, unless counts of their hashes alone rule a link out: first each with the
+one most like it, then, classes joined anew, with all that are left.  So a large
+group of near copies costs few comparisons each, and no link between classes is
+lost.
 
 Letters A to Z are lower-cased and words are separated by white space.  Texts of
 fewer than five words have one shingle, the whole text; texts without words and
@@ -48,6 +50,8 @@ HASH_BITS = 44
 DOC_SLICE = 1 << (64 - HASH_BITS)
 #: Cells that a set's hashes are counted in, for a lower bound of how much two sets differ.
 CELLS = 128
+#: Sets of one group that a task compares with as many others.
+BLOCK = 4096
 FOUND = "kind int, a long, b long, doc_id long, size long, sketch binary"
 LINK, DOCUMENT, CROWD = 0, 1, 2
 
@@ -62,9 +66,11 @@ def link_similar(docs: DataFrame, percent: int = PERCENT, group: int = GROUP) ->
     found = _compare(dealt, asked, percent, count).checkpoint()
     links = found.where(F.col("kind") == LINK).select("a", "b")
     roots = connect(links)
-    rest = _between_classes(found, roots, percent)
-    if not rest.isEmpty():
-        links = links.union(_compare_rest(docs, found, rest, percent, count))
+    for nearest in (True, False):  # most sets join a class by their nearest one, which settles their other pairs
+        rest = _between_classes(found, roots, percent, nearest)
+        if rest.isEmpty():
+            break
+        links = links.union(_compare_rest(docs, found, rest, percent, count)).checkpoint()
         roots = connect(links)
     members = found.where(F.col("kind") == DOCUMENT).select("doc_id", F.col("size").alias("n_shingles"), F.col("a").alias("node"))
     members = members.join(roots, "node", "left").withColumn("root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")))
@@ -296,29 +302,46 @@ def _verify(table: pa.Table, sent: pa.Table, percent: int) -> pa.Table:
     ], names=["kind", "a", "b", "doc_id", "size", "sketch"])
 
 
-def _between_classes(found: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that share a crowded segment but no class yet, and that may be similar enough."""
+def _between_classes(found: DataFrame, roots: DataFrame, percent: int, nearest: bool = False, block: int = BLOCK) -> DataFrame:
+    """Pairs of sets that share a crowded segment but no class yet, and that may be similar enough.
+
+    Sets that share one segment mostly share many.  So segments are named after
+    the first set that holds them, and those of one name are looked at together:
+    two sets then meet about once, not once a segment.  In each such group, sets
+    outside its largest class are compared with all others, block by block.  With
+    ``nearest``, each gets one pair a block at most, with the set most like it.
+    """
     crowd = found.where(F.col("kind") == CROWD).select(F.col("a").alias("segment"), F.col("b").alias("node"))
     crowd = crowd.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).checkpoint()
-    mixed = crowd.groupBy("segment").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("segment").checkpoint()
+    mixed = crowd.groupBy("segment").agg(F.min("node").alias("head"), F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    members = crowd.join(mixed.select("segment", "head"), "segment").select("head", "node", "root").distinct().checkpoint()
+    classes = members.groupBy("head", "root").agg(F.count("*").alias("rows")).groupBy("head").agg(F.sum("rows").alias("rows"), F.max(F.struct("rows", "root")).alias("main"))
+    classes = classes.select("head", F.col("main.root").alias("main"), F.ceil(F.col("rows") / block).alias("blocks"), F.ceil((F.col("rows") - F.col("main.rows")) / block).alias("asking"))
     sets = found.where(F.col("kind") == DOCUMENT).select(F.col("a").alias("node"), "size", "sketch").dropDuplicates(["node"])
-    crowd = crowd.join(mixed, "segment").join(sets, "node").select("segment", "node", "root", "size", "sketch")
-    return crowd.groupBy("segment").applyInArrow(lambda rows: _may_link(rows, percent), "node long, other long").distinct().checkpoint()
+    placed = members.join(classes.where("asking > 0"), "head").join(sets, "node")
+    row = ["head", "node", "root", "size", "sketch"]
+    of, by = F.pmod(F.xxhash64("node"), "blocks"), F.pmod(F.xxhash64("node"), "asking")
+    asked = placed.select(*row, F.lit(False).alias("asks"), of.alias("of"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("asking") - 1)).alias("by"))
+    asks = placed.where("root != main").select(*row, F.lit(True).alias("asks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("of"), by.alias("by"))
+    return asked.union(asks).groupBy("head", "of", "by").applyInArrow(lambda rows: _may_link(rows, percent, nearest), "node long, other long").distinct().checkpoint()
 
 
-def _may_link(table: pa.Table, percent: int) -> pa.Table:
-    """Pairs of different classes whose counts differ by no more than those of similar sets can."""
-    node, root, size = (table[c].to_numpy() for c in ("node", "root", "size"))
+def _may_link(table: pa.Table, percent: int, nearest: bool) -> pa.Table:
+    """Pairs of an asking set and one of another class whose counts differ by no more than those of similar sets can."""
+    node, root, size, asks = (table[c].to_numpy() for c in ("node", "root", "size", "asks"))
     counts = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, CELLS)
-    classes, of, members = np.unique(root, return_inverse=True, return_counts=True)
-    few, pairs = np.flatnonzero(of != members.argmax()), [np.zeros((2, 0), np.int64)]
-    step = max(1, (1 << 24) // (len(node) * CELLS))
-    for at in range(0, len(few), step):
-        rows = few[at : at + step]
-        apart = (np.maximum(counts[rows, None], counts) - np.minimum(counts[rows, None], counts)).sum(axis=2, dtype=np.int64)
-        near = (apart * (100 + percent) <= (100 - percent) * (size[rows, None] + size)) & (root[rows, None] != root)
-        i, j = np.nonzero(near)
-        pairs.append(np.stack([np.minimum(node[rows[i]], node[j]), np.maximum(node[rows[i]], node[j])]))
+    asking, asked, pairs = np.flatnonzero(asks), np.flatnonzero(~asks), [np.zeros((2, 0), np.int64)]
+    theirs = counts[asked]
+    step = max(1, (1 << 24) // (max(1, len(asked)) * CELLS))
+    for at in range(0, len(asking), step):
+        rows = asking[at : at + step]
+        apart = (np.maximum(counts[rows, None], theirs) - np.minimum(counts[rows, None], theirs)).sum(axis=2, dtype=np.int64)
+        both = size[rows, None] + size[asked]
+        near = (apart * (100 + percent) <= (100 - percent) * both) & (root[rows, None] != root[asked])
+        if nearest:
+            near &= np.arange(len(asked)) == np.where(near, apart / both, 2).argmin(axis=1)[:, None]
+        i, j = rows[np.nonzero(near)[0]], asked[np.nonzero(near)[1]]
+        pairs.append(np.stack([np.minimum(node[i], node[j]), np.maximum(node[i], node[j])]))
     a, b_ = np.unique(np.concatenate(pairs, axis=1), axis=1)
     return pa.Table.from_arrays([pa.array(a), pa.array(b_)], names=["node", "other"])
 
