@@ -2,8 +2,11 @@
 
     python -m aerowx list
     python -m aerowx run JOB DATA_FOLDER [--master local[*]] [--out PATH] [--show N]
+    python -m aerowx deliver DATA_FOLDER LAKE_FOLDER YEAR MONTH [--master local[*]]
 
 A run prints the result (``--show``) or saves it as Parquet (``--out``).
+``deliver`` lands one month, rebuilds it in the stored marts and ends with
+status 1 when a data check fails.
 """
 
 from __future__ import annotations
@@ -11,9 +14,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from aerowx.plans import analysis_jobs, landing_jobs, models, payload_jobs, quality_jobs, reports
+from aerowx.plans import analysis_jobs, delivery_jobs, landing_jobs, models, payload_jobs, quality_jobs, reports
 
-_MODULES = (models, reports, payload_jobs, landing_jobs, quality_jobs, analysis_jobs)
+_MODULES = (models, reports, payload_jobs, landing_jobs, quality_jobs, analysis_jobs, delivery_jobs)
 
 
 def jobs() -> dict:
@@ -56,6 +59,12 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--master", default=None)
     run.add_argument("--out", default=None)
     run.add_argument("--show", type=int, default=20)
+    deliver = sub.add_parser("deliver")
+    deliver.add_argument("data")
+    deliver.add_argument("lake")
+    deliver.add_argument("year", type=int)
+    deliver.add_argument("month", type=int)
+    deliver.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
     available = jobs()
@@ -67,6 +76,10 @@ def main(argv: list[str] | None = None) -> None:
     from aerowx.session import build_session
 
     spark = build_session(master=args.master)
+    if args.command == "deliver":
+        done = delivery_jobs.deliver_month(spark, args.data, args.lake, args.year, args.month)
+        done.report.show(truncate=False)
+        raise SystemExit(int(done.failed))
     result = available[args.job](spark, args.data)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -150,6 +150,26 @@ def tail_rotation_sequence(stg: DataFrame) -> DataFrame:
                           F.col("previous_value").alias("previous_arrival_delay"))
 
 
+def delay_propagation_by_hub(legs: DataFrame, late_min: float = 15.0) -> DataFrame:
+    """Per airport and day: late departures, and how many of them left with an
+    aircraft that had just arrived late from another airport."""
+    flown = legs.filter(~F.col("cancelled"))
+    tail = F.coalesce("tail_number", F.lit(""))
+    brought = (F.col("arrival_delay_minutes") >= late_min) & (F.col("origin_airport") != F.col("destination_airport"))
+    named = flown.filter(tail != "").select(
+        "tail_number", "flight_date", "scheduled_departure", "leg_id", "origin_airport", "departure_delay_minutes",
+        F.when(brought, F.col("destination_airport")).alias("late_at"))
+    ordered = ordered_legs(named, ["tail_number", "flight_date"], ["scheduled_departure", "leg_id"], "late_at")
+    columns = ["origin_airport", "flight_date", "departure_delay_minutes"]
+    departures = ordered.select(*columns, "previous_value").unionByName(
+        flown.filter(tail == "").select(*columns, F.lit(None).cast("string").alias("previous_value")))
+    late = F.col("departure_delay_minutes") >= late_min
+    counted = departures.groupBy(F.col("origin_airport").alias("hub_airport"), "flight_date").agg(
+        F.count(F.lit(1)).alias("departures"), F.count_if(late).alias("late_departures"),
+        F.count_if(late & (F.col("previous_value") == F.col("origin_airport"))).alias("carried_in"))
+    return counted.withColumn("carried_in_share", F.try_divide(F.col("carried_in").cast("double"), F.col("late_departures")))
+
+
 def knock_on_delay_rate(stg: DataFrame, late_min: float = 15.0) -> DataFrame:
     """Per carrier: how often a leg is late after a late previous leg of the
     same aircraft and day, against after an on-time one (distinct legs)."""

@@ -18,6 +18,10 @@ def knock_on_delay_rate(spark: SparkSession, root: str) -> DataFrame:
     return sequences.knock_on_delay_rate(staged_flights(spark, root))
 
 
+def delay_propagation_by_hub(spark: SparkSession, root: str) -> DataFrame:
+    return sequences.delay_propagation_by_hub(tables.read_table(spark, root, "aircraft_legs"))
+
+
 def route_network_components(spark: SparkSession, root: str) -> DataFrame:
     return graph.route_network_components(staged_flights(spark, root))
 
