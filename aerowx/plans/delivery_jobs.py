@@ -47,6 +47,8 @@ def deliver_month(spark: SparkSession, root: str, lake: str, year: int, month: i
     flights = files.scan_flights_csv(spark, f"{lake}/flights").filter(landed)
     weather = landed_weather(spark, f"{lake}/weather")
     airports = files.scan_airports_csv(spark, f"{lake}/airports")
+    # A missing coordinate is landed as an empty field.
+    airports = airports.withColumns({c: F.nullif(c, F.lit("")) for c in ("latitude_deg", "longitude_deg")})
     flights_v, weather_v = staging.stg_flights(flights), staging.stg_weather(weather)
     fact = marts.fct_delay_weather(flights_v, marts.daily_weather(staging.map_station_codes(weather_v, airports)))
     stored = f"{lake}/fct_delay_weather"
