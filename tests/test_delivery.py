@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from aerowx.operators.sequences import delay_propagation_by_hub
+from aerowx.operators.staging import dim_airports
 from aerowx.plans.delivery_jobs import deliver_month
 from aerowx.plans.landing_jobs import monthly_flight_load
+from aerowx.tables import airports
 
 
 def test_month_reaches_the_named_fact(spark, sf0001, scratch_dir):
@@ -21,6 +23,14 @@ def test_month_reaches_the_named_fact(spark, sf0001, scratch_dir):
     assert spark.sql("SELECT airport_code FROM dim_airports").count() > 0
 
 
+def test_missing_coordinates_stay_missing(spark, odd, scratch_dir):
+    deliver_month(spark, odd, scratch_dir, 2025, 4)
+    columns = ["airport_code", "latitude", "longitude"]
+    stored = spark.table("dim_airports").select(columns)
+    direct = dim_airports(airports(spark, odd)).select(columns)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, direct.collect()))
+
+
 def test_delay_carried_into_a_hub(spark):
     day = dt.date(2025, 3, 1)
     legs = [
