@@ -1,7 +1,7 @@
 """Benchmark items that stand in documents, word for word or nearly so.
 
 For every benchmark item, windows of as many words as the item has slide over
-each text.  A window's fingerprint has 64 bits, voted on by its five-word
+each text; a text with fewer words is one window.  A window's fingerprint has 64 bits, voted on by its five-word
 shingles.  Fingerprints within ``RADIUS`` bits of an item's are found by blocks
 of eight bits: if no block came within its share of the radius, the whole could
 not.  Windows found are compared with the item exactly, by the Jaccard
@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, functions as F
 from aerowx.llm.buckets import lookup
 from aerowx.llm.hashing import U, grams, mix
 from aerowx.llm.license_scan import _hash, _look_up, _read
+from aerowx.llm.window_runs import expand
 
 SHINGLE = 5
 SIMILARITY = 0.75
@@ -114,41 +115,54 @@ def _scan(batches: Iterator[pa.RecordBatch], items: list[tuple[int, str]], simil
         ], names=[c.split()[0] for c in RESULT.split(", ")])
 
 
+def _needed(ours: np.ndarray | int, theirs: int, similarity: float) -> np.ndarray:
+    """Shingles that a window and an item must have in common, from how many each has."""
+    return np.ceil(similarity * (ours + theirs) / (1 + similarity) - 1e-9).astype(np.int64)
+
+
+def _dense(at: np.ndarray, count: int, needed: int) -> np.ndarray:
+    """Starts of windows of ``count`` shingles that hold ``needed`` of the hits at least."""
+    # Such a window starts within its length before one of them: count from each hit on.
+    if len(at) < needed:
+        return np.zeros(0, np.int64)
+    spans = at[needed - 1 :] - at[: len(at) - needed + 1]
+    dense = spans < count
+    low, high = at[needed - 1 :][dense] - count + 1, at[: len(at) - needed + 1][dense]
+    starts = np.unique(expand(low, high - low + 1))
+    return starts[starts >= 0]
+
+
 def _match(g: _Items, shingles: np.ndarray, at: np.ndarray, first: np.ndarray, last: np.ndarray, similarity: float) -> list[tuple[int, int, int, int, float]]:
     """Matches of items of one size: text, item, first word, words, similarity."""
     if not len(at):
         return []
-    # Both have ``count`` shingles, so a similarity of s needs 2s / (1 + s) of them in common.
-    needed = int(np.ceil(2 * similarity / (1 + similarity) * g.count - 1e-9))
-    # A window with enough hits starts within its length before one of them: count from each hit on.
-    if len(at) < needed:
-        return []
-    spans = at[needed - 1 :] - at[: len(at) - needed + 1]
-    dense = spans < g.count
-    low, high = at[needed - 1 :][dense] - g.count + 1, at[: len(at) - needed + 1][dense]
-    if not len(low):
-        return []
-    sizes = high - low + 1
-    starts = np.unique(np.repeat(low - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum())))
-    starts = starts[starts >= 0]
+    starts = _dense(at, g.count, _needed(g.count, g.count, similarity))
     text = np.searchsorted(first, starts, "right") - 1
     fits = starts + g.size <= last[text]
-    starts, text, out = starts[fits], text[fits], []
+    starts, text = starts[fits], text[fits]
+    # Texts with fewer words than the item: each is one window, if enough of its shingles are known.
+    width = min(g.size, SHINGLE)
+    counts = last - first - width + 1
+    short = np.flatnonzero((counts > 0) & (counts < g.count))
+    hits = np.searchsorted(at, first[short] + counts[short]) - np.searchsorted(at, first[short])
+    short = short[hits >= _needed(counts[short], g.count, similarity)]
+    starts, text = np.concatenate([starts, first[short]]), np.concatenate([text, short])
+    counts, out = np.minimum(counts[text], g.count), []
     for i in range(0, len(starts), 2048):
-        begin, of = starts[i : i + 2048], text[i : i + 2048]
-        rows = np.unique(begin[:, None] + np.arange(g.count))
+        begin, of, count = starts[i : i + 2048], text[i : i + 2048], counts[i : i + 2048]
+        rows = np.unique(expand(begin, count))
         sums = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(_votes(shingles[rows]), axis=0, dtype=np.int32)])
         place = np.searchsorted(rows, begin)
-        prints = _fingerprint(sums[place + g.count] - sums[place])
+        prints = _fingerprint(sums[place + count] - sums[place])
         near = np.zeros((len(begin), len(g.ids)), bool)
         for block in range(8):
             near |= g.blocks[block][prints[:, block]]
         window, item = np.nonzero(near)
         close = np.bitwise_count(prints[window] ^ g.prints[item]).sum(axis=1) <= RADIUS
         for w, k in zip(window[close].tolist(), item[close].tolist(), strict=True):
-            alike = _alike(np.sort(shingles[begin[w] : begin[w] + g.count]), g.shingles[k])
+            alike = _alike(np.sort(shingles[begin[w] : begin[w] + count[w]]), g.shingles[k])
             if alike >= similarity:
-                out.append((int(of[w]), g.ids[k], int(begin[w] - first[of[w]]), g.size, alike))
+                out.append((int(of[w]), g.ids[k], int(begin[w] - first[of[w]]), int(count[w]) + width - 1, alike))
     return out
 
 

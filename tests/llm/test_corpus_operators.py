@@ -148,6 +148,16 @@ def test_leaks(spark, docs):
     assert drop_leaks(docs.union(more), benchmark).count() == docs.count() + 1
 
 
+def test_leaks_in_texts_shorter_than_the_item(spark):
+    words = [f"item{i}" for i in range(30)]
+    texts = [" ".join(t) for t in (words[:2] + words[3:], words[1:], words[:-1], words[:20], words[:2])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(words)), (8, "item1 other item3")], "item_id long, text string")
+    got = {r["doc_id"]: (r["item_id"], r["first_word"], r["n_words"], round(r["similarity"], 9)) for r in find_leaks(docs, benchmark).collect()}
+    assert got == {0: (7, 0, 29, round(23 / 28, 9)), 1: (7, 0, 29, round(25 / 26, 9)), 2: (7, 0, 29, round(25 / 26, 9))}
+    assert {r["doc_id"] for r in drop_leaks(docs, benchmark).collect()} == {3, 4}
+
+
 def test_language_model(docs):
     rows = score_texts(docs).collect()
     assert len(rows) == docs.count() and all(r["score"] < 0 for r in rows)
