@@ -42,10 +42,15 @@ def deal(docs: DataFrame, count: int, carry: tuple[str, ...] = ()) -> DataFrame:
     """
     body = F.coalesce("text", F.lit(""))
     rest = [F.struct(*carry).alias("rest")] if carry else []
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), body.alias("text"), F.xxhash64(body).alias("digest"), *rest)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), body.alias("text"), digest("text").alias("digest"), *rest)
     return rows.withColumn("bucket", _slot(F.xxhash64("doc_id", "digest"), count)).repartitionById(count, "bucket")
 
 
+def digest(text: str) -> Column:
+    """Hash of a text column; a missing text counts as empty."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def _slot(hashed: Column, count: int) -> Column:
     return F.pmod(hashed, F.lit(count)).cast("int")
 
@@ -55,7 +60,9 @@ class Texts:
 
     def __init__(self, table: pa.Table):
         ids = pc.fill_null(table["doc_id"], int(NO_ID)).to_numpy()
-        order = np.lexsort((table["digest"].to_numpy(), ids))
+        digests = table["digest"].to_numpy()
+        order = np.lexsort((digests, ids))
+        self.digests = digests[order]
         self.ids, self.rest = ids[order], table["rest"].take(pa.array(order)) if "rest" in table.column_names else None
         texts = table["text"].cast(pa.binary()).to_pylist()
         parts = [texts[i] for i in order]

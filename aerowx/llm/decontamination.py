@@ -27,7 +27,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from aerowx.llm.buckets import lookup
 from aerowx.llm.hashing import U, grams, mix
 from aerowx.llm.license_scan import _hash, _look_up, _read
 from aerowx.llm.window_runs import expand
@@ -43,19 +42,28 @@ RESULT = "doc_id long, item_id long, first_word long, n_words long, similarity d
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per document and benchmark item found in it."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")
-    passes = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES)
     found = docs.sparkSession.createDataFrame([], RESULT)
-    for k in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()  # PASS_BYTES or so
-        found = found.union(texts.mapInArrow(partial(_scan, items=[tuple(r) for r in part], similarity=similarity), RESULT))
+    for items in _passes(benchmark):
+        found = found.union(texts.mapInArrow(partial(_scan, items=items, similarity=similarity), RESULT))
     return found
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    leaked = find_leaks(docs, benchmark, similarity).select(F.col("doc_id").alias("leaked")).distinct()
-    return docs.join(lookup(leaked), F.col("doc_id").eqNullSafe(F.col("leaked")), "left_anti")
+    """The documents that hold no benchmark item, with all their columns.
+
+    Each row is judged by its own text, whatever its id.
+    """
+    for items in _passes(benchmark):
+        docs = docs.mapInArrow(partial(_keep, items=items, similarity=similarity), docs.schema)
+    return docs
+
+
+def _passes(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
+    """Ids and texts of the items that each pass over the documents looks for."""
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")
+    passes = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES)
+    for k in range(passes):
+        yield [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()]  # PASS_BYTES or so
 
 
 def _shingles(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -86,7 +94,8 @@ class _Items:
         self.blocks = near.transpose(2, 0, 1)  # block, its value in the window, item
 
 
-def _scan(batches: Iterator[pa.RecordBatch], items: list[tuple[int, str]], similarity: float) -> Iterator[pa.RecordBatch]:
+def _by_size(items: list[tuple[int, str]]) -> tuple[list[_Items], dict[int, np.ndarray]]:
+    """Items by their number of words, and all their shingles by width."""
     by_size: dict[int, list[tuple[int, np.ndarray]]] = {}
     for item_id, text in items:
         hashes = _hash(text)
@@ -96,6 +105,30 @@ def _scan(batches: Iterator[pa.RecordBatch], items: list[tuple[int, str]], simil
     known = {min(g.size, SHINGLE): np.zeros(0, U) for g in groups}
     for g in groups:
         known[min(g.size, SHINGLE)] = np.union1d(known[min(g.size, SHINGLE)], g.known)
+    return groups, known
+
+
+def _scan(batches: Iterator[pa.RecordBatch], items: list[tuple[int, str]], similarity: float) -> Iterator[pa.RecordBatch]:
+    for ids, best in _search(batches, *_by_size(items), similarity):
+        docs, ids = [k[0] for k in best], ids.to_pylist()
+        yield pa.RecordBatch.from_arrays([
+            pa.array([ids[d] for d in docs], pa.int64()), pa.array([k[1] for k in best], pa.int64()), pa.array([-v[1] for v in best.values()], pa.int64()),
+            pa.array([v[2] for v in best.values()], pa.int64()), pa.array([v[0] for v in best.values()], pa.float64()),
+        ], names=[c.split()[0] for c in RESULT.split(", ")])
+
+
+def _keep(batches: Iterator[pa.RecordBatch], items: list[tuple[int, str]], similarity: float) -> Iterator[pa.RecordBatch]:
+    groups, known = _by_size(items)
+    for batch in batches:
+        clean, at = np.ones(len(batch), bool), 0
+        for ids, best in _search(iter([batch]), groups, known, similarity):
+            clean[np.array([at + text for text, _ in best], np.int64)] = False
+            at += len(ids)
+        yield batch.filter(pa.array(clean))
+
+
+def _search(batches: Iterator[pa.RecordBatch], groups: list[_Items], known: dict[int, np.ndarray], similarity: float) -> Iterator[tuple[pa.Array, dict[tuple[int, int], tuple[float, int, int]]]]:
+    """Ids of a few texts at a time, and the best match of each text and item: similarity, first word negated, words."""
     for ids, hashes, first, last in _read(batches):
         rows = []
         hits = {}
@@ -108,11 +141,7 @@ def _scan(batches: Iterator[pa.RecordBatch], items: list[tuple[int, str]], simil
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
         for text, item, start, size, alike in rows:
             best[text, item] = max(best.get((text, item), (0.0, 0, 0)), (alike, -start, size))
-        docs, ids = [k[0] for k in best], ids.to_pylist()
-        yield pa.RecordBatch.from_arrays([
-            pa.array([ids[d] for d in docs], pa.int64()), pa.array([k[1] for k in best], pa.int64()), pa.array([-v[1] for v in best.values()], pa.int64()),
-            pa.array([v[2] for v in best.values()], pa.int64()), pa.array([v[0] for v in best.values()], pa.float64()),
-        ], names=[c.split()[0] for c in RESULT.split(", ")])
+        yield ids, best
 
 
 def _needed(ours: np.ndarray | int, theirs: int, similarity: float) -> np.ndarray:

@@ -52,12 +52,19 @@ DOC_SLICE = 1 << (64 - HASH_BITS)
 CELLS = 128
 #: Sets of one group that a task compares with as many others.
 BLOCK = 4096
-FOUND = "kind int, a long, b long, doc_id long, size long, sketch binary"
+FOUND = "kind int, a long, b long, doc_id long, digest long, size long, sketch binary"
 LINK, DOCUMENT, CROWD = 0, 1, 2
 
 
 def link_similar(docs: DataFrame, percent: int = PERCENT, group: int = GROUP) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id, the smallest doc_id reachable by links."""
+    members = _classes(docs, percent, group)
+    smallest = members.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest"))
+    return members.join(smallest, "root", "left").select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
+
+
+def _classes(docs: DataFrame, percent: int, group: int = GROUP) -> DataFrame:
+    """One row per document: doc_id, the digest of its text, n_shingles and root, which names its class; texts without words have none."""
     count = b.bucket_count(docs)
     dealt = b.deal(docs, count)
     counted = b.send(b.send(dealt, partial(_tell, percent=percent, count=count), count), _weigh, count)
@@ -72,22 +79,23 @@ def link_similar(docs: DataFrame, percent: int = PERCENT, group: int = GROUP) ->
             break
         links = links.union(_compare_rest(docs, found, rest, percent, count)).checkpoint()
         roots = connect(links)
-    members = found.where(F.col("kind") == DOCUMENT).select("doc_id", F.col("size").alias("n_shingles"), F.col("a").alias("node"))
-    members = members.join(roots, "node", "left").withColumn("root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")))
-    smallest = members.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest"))
-    return members.join(smallest, "root", "left").select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
+    members = found.where(F.col("kind") == DOCUMENT).select("doc_id", "digest", F.col("size").alias("n_shingles"), F.col("a").alias("node"))
+    return members.join(roots, "node", "left").withColumn("root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")))
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The documents, all columns included, without near duplicates: the one with the smallest id of each class stays.
 
-    Of repeated rows one stays.
+    Rows are told apart by id and text together, as ids may be missing or
+    repeated.  Of repeated rows one stays.
     """
-    classes = link_similar(docs, percent).checkpoint()
-    own = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    ids = classes.where(own).groupBy(F.col("doc_id").alias("id")).agg(F.count("*").alias("rows"))
-    gone, again = b.lookup(classes.where(~own).select(F.col("doc_id").alias("id")).distinct()), b.lookup(ids.where("rows > 1"))
-    same = F.col("doc_id").eqNullSafe(F.col("id"))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col("digest").alias("content"))
+    members = _classes(docs, percent).select("root", row.alias("row")).checkpoint()
+    first = members.where("root is not null").groupBy("root").agg(F.min("row").alias("first"))
+    members = members.join(first, "root", "left").withColumn("stays", F.col("root").isNull() | F.col("row").eqNullSafe(F.col("first")))
+    rows = members.groupBy("row.id", "row.content", "stays").agg(F.count("*").alias("rows")).checkpoint()
+    gone, again = b.lookup(rows.where("not stays").select("id", "content")), b.lookup(rows.where("stays and rows > 1").select("id", "content"))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (b.digest("text") == F.col("content"))
     left = docs.join(gone, same, "left_anti")
     return left.join(again, same, "left_anti").union(docs.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
@@ -297,9 +305,10 @@ def _verify(table: pa.Table, sent: pa.Table, percent: int) -> pa.Table:
         pa.chunked_array([pa.array(links[0]), pa.array(sets.number), pa.array(crowds[0])]),
         pa.chunked_array([pa.array(links[1]), none, pa.array(crowds[1])]),
         pa.chunked_array([gaps[0], texts.id_column(), gaps[1]]),
+        pa.chunked_array([gaps[0], pa.array(texts.digests), gaps[1]]),
         pa.chunked_array([gaps[0], pa.array(sets.size), gaps[1]]),
         pa.chunked_array([pa.nulls(len(gaps[0]), pa.binary()), pa.array(sets.sketches(), pa.binary()), pa.nulls(len(gaps[1]), pa.binary())]),
-    ], names=["kind", "a", "b", "doc_id", "size", "sketch"])
+    ], names=["kind", "a", "b", "doc_id", "digest", "size", "sketch"])
 
 
 def _between_classes(found: DataFrame, roots: DataFrame, percent: int, nearest: bool = False, block: int = BLOCK) -> DataFrame:

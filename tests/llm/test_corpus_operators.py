@@ -94,6 +94,16 @@ def test_one_document_of_each_class_stays(docs):
     assert kept.count() == len({r["component_id"] for r in link_similar(docs).collect()})
 
 
+def test_rows_that_share_an_id_or_have_none_are_dropped_by_their_own_text(spark):
+    item, alone, other = (" ".join(f"{w}{i}" for i in range(30)) for w in ("item", "alone", "other"))
+    rows = [(1, item), (None, f"{item} more"), (None, alone), (2, f"{item} again"), (2, other), (None, None), (None, other[:90])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {tuple(r) for r in keep_one_of_each(docs).collect()}
+    assert kept == {rows[0], rows[2], rows[4], rows[5], rows[6]}
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert {tuple(r) for r in drop_leaks(docs, benchmark).collect()} == {rows[2], rows[4], rows[5], rows[6]}
+
+
 def test_embeddings(spark):
     draw = np.random.default_rng(1)
     base = draw.standard_normal((60, 16))
