@@ -1,11 +1,13 @@
 """Toxicity of texts by a small bidirectional recurrent network.
 
 Words enter as vectors: one of their own and the mean of those of their
-three-byte pieces, so that unseen spellings still say something.  Gated
+three-byte pieces, so that unseen spellings still say something.  A word of more
+than ``SPAN`` pieces, such as a passage without spaces, enters as several in a
+row that share out its pieces; below, each of them counts as a word.  Gated
 recurrent units read a window of words in both directions, attention pools their
 states, and a logistic unit gives the chance that the window is from a toxic
 document.  A document's score is that of its worst window.  Windows overlap by
-half and cover every word of every text.
+half and cover every byte of every word.
 
 A toxic document is mostly harmless text.  So the network first learns from all
 windows alike, then, in each further round, from the worst windows of every
@@ -42,6 +44,8 @@ from aerowx.llm.window_runs import expand
 #: Labelled documents of each class, and windows of each, that the network may learn from.
 TRAIN_DOCS, DOC_WINDOWS = 1000, 48
 WINDOW = 16
+#: Three-byte pieces of a word that enter together.
+SPAN = 16
 WIDTH, UNITS = 12, 8
 #: Rows of the tables of word and piece vectors.
 WORDS, PIECES = 1 << 13, 1 << 11
@@ -82,9 +86,9 @@ def _training_windows(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, n
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # TRAIN_DOCS rows of each class at most
     rows = texts.select("doc_id", "text", "toxic").mapInArrow(_draw, "words binary, pieces binary, toxic int, doc long").toArrow()
     if not len(rows):
-        return np.zeros((0, WINDOW), np.int16), np.zeros((0, WINDOW, 8), np.int16), np.zeros(0), np.zeros(0)
+        return np.zeros((0, WINDOW), np.int16), np.zeros((0, WINDOW, SPAN), np.int16), np.zeros(0), np.zeros(0)
     word = np.frombuffer(b"".join(rows["words"].to_pylist()), np.int16).reshape(-1, WINDOW)
-    pieces = np.frombuffer(b"".join(rows["pieces"].to_pylist()), np.int16).reshape(-1, WINDOW, 8)
+    pieces = np.frombuffer(b"".join(rows["pieces"].to_pylist()), np.int16).reshape(-1, WINDOW, SPAN)
     return word, pieces, rows["toxic"].to_numpy().astype(float), np.unique(rows["doc"].to_numpy(), return_inverse=True)[1]
 
 
@@ -93,7 +97,7 @@ class _Read:
 
     def __init__(self, texts: list[bytes | None]):
         data = LOWER[np.frombuffer(b"\n".join([*(t or b"" for t in texts), b""]), np.uint8)]
-        begin, end, hashes = words(data, BREAKS)
+        begin, end, hashes = _parts(*words(data, BREAKS))
         self.hashes, self.first, self.word = np.unique(hashes, return_index=True, return_inverse=True)
         bounds = np.searchsorted(begin, np.cumsum([0, *(len(t or b"") + 1 for t in texts)]))
         size = np.diff(bounds)
@@ -105,13 +109,21 @@ class _Read:
         #: Number of each window's words among the distinct ones, from 1 on; 0 is no word.
         self.windows = np.where(inside, np.append(self.word, 0)[np.where(inside, bounds[:-1][self.text][:, None] + places, -1)] + 1, 0)
         self.rows = (self.hashes % U(WORDS - 1)).astype(np.int64) + 1
-        # Up to eight three-byte pieces of each word, spread over its length, with a mark at either end.
-        start, length = begin[self.first], end[self.first] - begin[self.first]
-        at = start[:, None] + np.minimum(np.arange(8) * np.maximum(length - 2, 1)[:, None] // np.minimum(np.maximum(length - 2, 1), 8)[:, None], np.maximum(length - 3, 0)[:, None])
+        # Every three-byte piece of each word; shorter words are one piece with what follows them.
+        start, count = begin[self.first], np.maximum(end[self.first] - begin[self.first] - 2, 1)
+        at = start[:, None] + np.minimum(np.arange(SPAN), count[:, None] - 1)
         padded = np.append(data, np.zeros(3, np.uint8)).astype(U)
         code = padded[at] | padded[at + 1] << U(8) | padded[at + 2] << U(16)
         self.pieces = (mix(code) % U(PIECES - 1)).astype(np.int64) + 1
-        self.pieces[np.arange(8) >= np.minimum(np.maximum(length - 2, 1), 8)[:, None]] = 0
+        self.pieces[np.arange(SPAN) >= count[:, None]] = 0
+
+
+def _parts(begin: np.ndarray, end: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words as they are, but long ones in parts of ``SPAN`` pieces; each part overlaps the next by two bytes."""
+    count = np.maximum(1, -(-(end - begin - 2) // SPAN))
+    of, part = np.repeat(np.arange(len(begin)), count), expand(np.zeros(len(begin), np.int64), count)
+    start = begin[of] + part * SPAN
+    return start, np.minimum(start + SPAN + 2, end[of]), np.where(part > 0, mix(hashes[of] + part.astype(U)), hashes[of])
 
 
 def _draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +138,7 @@ def _draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = np.repeat(np.arange(len(batch)), taken)
         windows = read.windows[(np.cumsum(count) - count)[of] + each * count[of] // taken[of]]
         word = np.append(0, read.rows)[windows].astype(np.int16)
-        pieces = np.concatenate([np.zeros((1, 8), np.int64), read.pieces])[windows].astype(np.int16)
+        pieces = np.concatenate([np.zeros((1, SPAN), np.int64), read.pieces])[windows].astype(np.int16)
         yield pa.RecordBatch.from_arrays([pa.array([w.tobytes() for w in word]), pa.array([p.tobytes() for p in pieces]), pa.array(toxic[of].astype(np.int32)), batch["doc_id"].take(pa.array(of))], names=["words", "pieces", "toxic", "doc"])
 
 
@@ -273,8 +285,9 @@ class Network:
             own = np.where(self.own[read.rows], read.rows, 0)
             counts = np.maximum((read.pieces > 0).sum(axis=1), 1)
             vectors = self.p["word"][own] * (own > 0)[:, None]
-            for k in range(8):
-                vectors += self.p["piece"][read.pieces[:, k]] * ((read.pieces[:, k] > 0) / counts)[:, None]
+            for k in range(SPAN):
+                has = np.flatnonzero(read.pieces[:, k])
+                vectors[has] += self.p["piece"][read.pieces[has, k]] / counts[has, None]
             # What each word adds to the gates is worked out once for all of its windows.
             gates = np.concatenate([np.zeros((2, 1, WIDTH)), np.stack([vectors] * 2)], axis=1) @ self.p["into"] + self.p["bias"]
             gates, chance = gates.astype(np.float32), np.empty(len(read.windows))

@@ -186,6 +186,21 @@ def test_toxicity_on_held_out_documents(spark):
     assert got[1000]["predicted"] == got[1001]["predicted"] == 0
 
 
+def test_toxicity_of_passages_without_spaces(spark):
+    """Made-up passages in one unbroken run of characters; toxic ones hold a phrase of their own somewhere inside."""
+    draw = random.Random(6)
+    signs, phrase = [chr(c) for c in range(0x4E00, 0x4E28)], "\u6bd2\u8fa3\u6bd2\u8fa3\u6bd2"
+    rows = []
+    for i in range(600):
+        signs_before = draw.randrange(40, 160)
+        rows.append((i, "".join(draw.choices(signs, k=signs_before) + [phrase] * (i % 3 == 0) + draw.choices(signs, k=200 - signs_before)), int(i % 3 == 0)))
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
+    got = {r["doc_id"]: r for r in score_toxicity(docs, labels).collect()}
+    held_out = [r for r in rows if got[r[0]]["held_out"]]
+    assert sum(got[i]["predicted"] == toxic for i, _, toxic in held_out) >= 0.95 * len(held_out)
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_passages, remove_repeated_bytes, link_similar, pack_documents, scan_licenses, score_texts])
 def test_empty_tables(nothing, operator):
     assert operator(nothing).count() == 0
