@@ -48,6 +48,13 @@ NOTICES = (
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "free of charge to any person"),
     Notice("gpl", "this work is licensed under the gnu general public license version 3", "gnu general public license"),
     Notice("apache", "licensed under the apache license version 2 0", "apache license"),
+    Notice("cc-by", "licensed under cc by 4 0", "cc by"),
+    Notice("cc-by", "licensed under a creative commons attribution 4 0 international license", "creative commons attribution"),
+    Notice("cc0", "has waived all copyright and related or neighboring rights to", "waived all copyright"),
+    Notice("epl", "this program and the accompanying materials are made available under the terms of the eclipse public license", "eclipse public license"),
+    Notice("isc", "with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies", "notice and this permission notice appear in all copies"),
+    Notice("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered software"),
+    Notice("zlib", "this software is provided as is without any express or implied warranty", "without any express or implied warranty"),
 )
 #: Words of a template that are indexed, and the share of its words that must agree.
 RARE, AGREE = 3, 0.8

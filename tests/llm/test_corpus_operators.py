@@ -148,6 +148,20 @@ def test_licences(spark):
     assert got[3]["labels"] == "cc-by-nc" and got[4]["labels"] == ""
 
 
+def test_notices_of_further_licences(spark):
+    notices = {
+        "cc-by": "This page is licensed under CC BY 4.0.",
+        "cc-by-nc": "This page is licensed under CC BY-NC 4.0.",
+        "cc0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "epl": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.",
+        "isc": "Permission to use this software with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "unlicense": "This is free and unencumbered software released into the public domain.",
+        "zlib": "This software is provided 'as-is', without any express or implied warranty.",
+    }
+    docs = spark.createDataFrame(list(enumerate(notices.values())), "doc_id long, text string")
+    assert {r["doc_id"]: r["labels"] for r in scan_licenses(docs).collect()} == dict(enumerate(notices))
+
+
 def test_leaks(spark, docs):
     item = " ".join(f"item{i}" for i in range(30))
     edited = item.replace("item29", "changed")
