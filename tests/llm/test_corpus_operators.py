@@ -207,7 +207,7 @@ def test_toxicity_of_passages_without_spaces(spark):
     rows = []
     for i in range(600):
         signs_before = draw.randrange(40, 160)
-        rows.append((i, "".join(draw.choices(signs, k=signs_before) + [phrase] * (i % 3 == 0) + draw.choices(signs, k=200 - signs_before)), int(i % 3 == 0)))
+        rows.append((i, "".join(draw.choices(signs, k=signs_before) + list(phrase if i % 3 == 0 else draw.choices(signs, k=5)) + draw.choices(signs, k=200 - signs_before)), int(i % 3 == 0)))
     docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
     labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
     got = {r["doc_id"]: r for r in score_toxicity(docs, labels).collect()}
