@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aerowx.llm.decontamination import find_leaks
 from aerowx.llm.embedding_dedup import link_embeddings
 from aerowx.llm.jaccard_join import link_similar
+from aerowx.llm.language_id import identify_languages
 from aerowx.llm.language_model import score_texts
 from aerowx.llm.license_scan import scan_licenses
 from aerowx.llm.packing import pack_documents
@@ -64,3 +65,8 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic every document is."""
     return score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of them."""
+    return identify_languages(_table(spark, folder, "documents"))
