@@ -2,11 +2,14 @@
 
     python -m aerowx list
     python -m aerowx run JOB DATA_FOLDER [--master local[*]] [--out PATH] [--show N]
-    python -m aerowx deliver DATA_FOLDER LAKE_FOLDER YEAR MONTH [--master local[*]]
+    python -m aerowx deliver DATA_FOLDER LAKE_FOLDER YEAR MONTH [--inbox FOLDER] [--master local[*]]
+    python -m aerowx ingest INBOX_FOLDER LAKE_FOLDER [--master local[*]]
 
 A run prints the result (``--show``) or saves it as Parquet (``--out``).
 ``deliver`` lands one month, rebuilds it in the stored marts and ends with
-status 1 when a data check fails.
+status 1 when a data check fails.  ``ingest`` lands the flight archives that came
+into a folder since the last run, prints what became of each file and ends with
+status 1 when an archive could not be used.
 """
 
 from __future__ import annotations
@@ -65,6 +68,11 @@ def main(argv: list[str] | None = None) -> None:
     deliver.add_argument("year", type=int)
     deliver.add_argument("month", type=int)
     deliver.add_argument("--master", default=None)
+    deliver.add_argument("--inbox", default=None)
+    ingest = sub.add_parser("ingest")
+    ingest.add_argument("inbox")
+    ingest.add_argument("lake")
+    ingest.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
     available = jobs()
@@ -77,9 +85,13 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(master=args.master)
     if args.command == "deliver":
-        done = delivery_jobs.deliver_month(spark, args.data, args.lake, args.year, args.month)
+        done = delivery_jobs.deliver_month(spark, args.data, args.lake, args.year, args.month, args.inbox)
         done.report.show(truncate=False)
         raise SystemExit(int(done.failed))
+    if args.command == "ingest":
+        accounts = landing_jobs.load_inbox(spark, args.inbox, args.lake)
+        accounts.orderBy("path").show(1000, truncate=False)
+        raise SystemExit(int(accounts.filter(~accounts["outcome"].isin("landed", "ignored")).count() > 0))
     result = available[args.job](spark, args.data)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

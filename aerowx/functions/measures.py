@@ -30,12 +30,17 @@ RISK_CAP = 10.0
 SIGNIFICANT_DELAY_MIN = 15.0
 
 
+def trimmed(c: Column) -> Column:
+    """Text without white space around it, tabs and line breaks included."""
+    return F.btrim(c, F.lit(" \t\n\x0b\f\r"))
+
+
 def lenient_double(c: Column | str) -> Column:
     """Trimmed text to double; anything but a plain number gives NULL, never an error.
 
     A cast alone would also take ``NaN``, ``inf`` and ``12d`` for numbers.
     """
-    c = F.trim(F.col(c) if isinstance(c, str) else c)
+    c = trimmed(F.col(c) if isinstance(c, str) else c)
     return F.when(c.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), c.try_cast("double"))
 
 

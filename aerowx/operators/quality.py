@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerowx.functions.measures import lenient_double
+from aerowx.functions.measures import lenient_double, trimmed
 from aerowx.schemas import FLIGHT_SOURCE_COLUMNS, WEATHER_COLUMNS
 
 # The declared not-null checks, per table.
@@ -94,7 +94,7 @@ def _iso_date_text(c: Column) -> Column:
 
 
 def _bad_measure(c: Column) -> Column:
-    return c.isNotNull() & (F.trim(c) != "") & lenient_double(c).isNull()
+    return c.isNotNull() & (trimmed(c) != "") & lenient_double(c).isNull()
 
 
 def flight_rule_violation(df: DataFrame) -> Column:

@@ -18,6 +18,7 @@ from aerowx.sinks import landing
 from aerowx.sinks.tables import publish_table, publish_view, read_stored
 from aerowx.sources import files
 from aerowx.sources import payloads as S
+from aerowx.sources.archives import archive_files
 
 
 @dataclass
@@ -27,14 +28,17 @@ class DeliveredMonth:
     failed: bool
 
 
-def deliver_month(spark: SparkSession, root: str, lake: str, year: int, month: int) -> DeliveredMonth:
+def deliver_month(spark: SparkSession, root: str, lake: str, year: int, month: int,
+                  inbox: str | None = None) -> DeliveredMonth:
     """Land a month's archives and station payloads below ``lake``, rebuild
     that month of the fact from the landed files and check the result.
 
-    Other stored months stay as they were, and running a month again replaces
+    Archives are taken from the folder ``inbox``, if given, else from the table
+    ``flight_archives``.  Other stored months stay as they were, and running a month again replaces
     it.  ``fct_delay_weather`` and ``dim_airports`` become views of the session
     over the stored marts.  Fails, landing nothing, when a chosen archive is unusable."""
-    load_month(spark, tables.flight_archives(spark, root), f"{lake}/flights", year=year, month=month)
+    archives = archive_files(spark, inbox) if inbox else tables.flight_archives(spark, root)
+    load_month(spark, archives, f"{lake}/flights", year=year, month=month)
     in_month = (F.year("request_date") == year) & (F.month("request_date") == month)
     listed = S.listed_only(tables.station_responses(spark, root).filter(in_month), tables.stations(spark, root))
     loaded = P.with_outcome(listed).filter(F.col("_outcome") == P.SUCCESS).drop("_outcome", "_feature_count")
