@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerowx.functions import raw_reports
 from aerowx.functions.measures import (
     lenient_double,
     text_date,
@@ -112,6 +113,24 @@ def stg_weather(weather: DataFrame) -> DataFrame:
     )
 
 
+def fill_missing_measures(stg_weather_df: DataFrame) -> DataFrame:
+    """Staged observations whose missing wind, visibility and temperature are read
+    from the raw report, and ``filled``, how many were.
+
+    A missing measure is otherwise classed as good weather.  Known measures stay,
+    so doing it again changes nothing."""
+    raw = F.col("raw_message")
+    read = {"wind_speed_kmh": raw_reports.wind_kmh(raw), "visibility_meters": raw_reports.visibility_metres(raw),
+            "temperature_celsius": raw_reports.temperature_celsius(raw)}
+    found = stg_weather_df.withColumns({f"_{c}": F.when(F.col(c).isNull(), value) for c, value in read.items()})
+    filled = sum(F.col(f"_{c}").isNotNull().cast("int") for c in read)
+    whole = found.withColumns({"filled": filled, **{c: F.coalesce(c, f"_{c}") for c in read}})
+    vis = F.col("visibility_meters")
+    classes = {"visibility_km": vis / F.lit(1000.0), "wind_severity": wind_severity(F.col("wind_speed_kmh")),
+               "visibility_category": visibility_category(vis)}
+    return whole.withColumns(classes).select(*STG_WEATHER_COLUMNS, "filled")
+
+
 def kept_airports(airports: DataFrame) -> DataFrame:
     """US large and medium airports with an IATA code (NULL and '' dropped, ' ' kept)."""
     return airports.filter(

@@ -71,6 +71,11 @@ def stg_weather(spark: SparkSession, root: str) -> DataFrame:
     return staged_weather(spark, root)
 
 
+def fill_missing_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Staged observations with missing measures read from their raw reports."""
+    return staging.fill_missing_measures(staged_weather(spark, root))
+
+
 def daily_weather(spark: SparkSession, root: str) -> DataFrame:
     """Daily summary per station id as landed (no code mapping)."""
     return marts.daily_weather(staged_weather(spark, root))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerowx import tables
-from aerowx.operators import reports, staging
+from aerowx.operators import nearest, reports, staging
 from aerowx.operators.joins import materialize
 from aerowx.plans.models import fact, mapped_daily_weather, staged_flights, staged_weather
 from aerowx.session import run_folder
@@ -157,3 +157,7 @@ def carrier_weather_share_trend(spark: SparkSession, root: str) -> DataFrame:
 def station_day_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Readings and hours covered per listed station and day."""
     return reports.station_day_completeness(tables.stations(spark, root), staged_weather(spark, root))
+
+
+def fact_with_nearest_weather(spark: SparkSession, root: str) -> DataFrame:
+    return nearest.fact_with_nearest_weather(staged_flights(spark, root), mapped_daily_weather(spark, root), tables.airports(spark, root))
