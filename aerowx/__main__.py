@@ -40,13 +40,13 @@ def jobs() -> dict:
 
 def describe(name: str, fn) -> str:
     """First docstring line of a job, or of the operator it wraps."""
-    from aerowx.operators import asof, graph, learn, quality, sequences
+    from aerowx.operators import asof, disruption, graph, learn, nearest, quality, sequences
     from aerowx.operators import reports as report_ops
     from aerowx.sources import payloads
 
     for candidate in (fn, *[getattr(m, name, None) for m in
-                            (report_ops, payloads, quality, sequences, graph, asof, learn)]):
-        doc = (getattr(candidate, "__doc__", None) or "").strip()
+                            (report_ops, payloads, quality, sequences, graph, asof, learn, disruption, nearest)]):
+        doc = (candidate and candidate.__doc__ or "").strip()
         if doc:
             return doc.splitlines()[0]
     return ""

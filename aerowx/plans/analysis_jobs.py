@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerowx import tables
-from aerowx.operators import asof, graph, learn, sequences
-from aerowx.plans.models import fact, staged_flights, staged_weather
+from aerowx.operators import asof, disruption, graph, learn, sequences
+from aerowx.plans.models import fact, mapped_daily_weather, staged_flights, staged_weather
 
 
 def tail_rotation_sequence(spark: SparkSession, root: str) -> DataFrame:
@@ -23,10 +23,12 @@ def delay_propagation_by_hub(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_network_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected parts of the operated route network."""
     return graph.route_network_components(staged_flights(spark, root))
 
 
 def airport_hops_from_hub(spark: SparkSession, root: str) -> DataFrame:
+    """Fewest legs from the busiest origin to each airport."""
     return graph.airport_hops_from_hub(staged_flights(spark, root))
 
 
@@ -41,3 +43,16 @@ def significant_delay_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def arrival_delay_regressor(spark: SparkSession, root: str) -> DataFrame:
     return learn.arrival_delay_regressor(fact(spark, root))
+
+
+def bad_weather_spells(spark: SparkSession, root: str) -> DataFrame:
+    return disruption.bad_weather_spells(tables.flights(spark, root), mapped_daily_weather(spark, root))
+
+
+def delay_chain_sources(spark: SparkSession, root: str) -> DataFrame:
+    return disruption.delay_chain_sources(tables.read_table(spark, root, "aircraft_legs"), mapped_daily_weather(spark, root))
+
+
+def strongest_weather_conditions(spark: SparkSession, root: str) -> DataFrame:
+    phenomena = disruption.reported_phenomena(tables.weather(spark, root), tables.airports(spark, root))
+    return disruption.strongest_weather_conditions(staged_flights(spark, root), mapped_daily_weather(spark, root), phenomena)

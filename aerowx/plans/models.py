@@ -38,14 +38,17 @@ DIM_SCHEMA = T.StructType(
 # ---- lazy model composition -------------------------------------------------
 
 def staged_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Operated flights, cleaned and typed, read from the landed table."""
     return staging.stg_flights(tables.flights(spark, root))
 
 
 def staged_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Valid observations with date and classes, read from the landed table."""
     return staging.stg_weather(tables.weather(spark, root))
 
 
 def mapped_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Staged observations under airport codes instead of station ids."""
     return staging.map_station_codes(staged_weather(spark, root), tables.airports(spark, root))
 
 
