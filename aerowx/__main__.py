@@ -3,11 +3,14 @@
     python -m aerowx list
     python -m aerowx run JOB DATA_FOLDER [--master local[*]] [--out PATH] [--show N]
     python -m aerowx deliver DATA_FOLDER LAKE_FOLDER YEAR MONTH [--inbox FOLDER] [--master local[*]]
+    python -m aerowx release DATA_FOLDER DATABASE [--master local[*]]
     python -m aerowx ingest INBOX_FOLDER LAKE_FOLDER [--master local[*]]
 
 A run prints the result (``--show``) or saves it as Parquet (``--out``).
 ``deliver`` lands one month, rebuilds it in the stored marts and ends with
-status 1 when a data check fails.  ``ingest`` lands the flight archives that came
+status 1 when a data check fails.  ``release`` builds the marts aside and puts what
+passes its checks before the readers of a catalog database; it ends with status 1 when
+something was held back.  ``ingest`` lands the flight archives that came
 into a folder since the last run, prints what became of each file and ends with
 status 1 when an archive could not be used.
 """
@@ -17,9 +20,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from aerowx.plans import analysis_jobs, delivery_jobs, landing_jobs, models, payload_jobs, quality_jobs, reports
+from aerowx.plans import analysis_jobs, delivery_jobs, landing_jobs, models, payload_jobs, quality_jobs, release_jobs, reports
 
-_MODULES = (models, reports, payload_jobs, landing_jobs, quality_jobs, analysis_jobs, delivery_jobs)
+_MODULES = (models, reports, payload_jobs, landing_jobs, quality_jobs, analysis_jobs, delivery_jobs, release_jobs)
 
 
 def jobs() -> dict:
@@ -69,6 +72,10 @@ def main(argv: list[str] | None = None) -> None:
     deliver.add_argument("month", type=int)
     deliver.add_argument("--master", default=None)
     deliver.add_argument("--inbox", default=None)
+    release = sub.add_parser("release")
+    release.add_argument("data")
+    release.add_argument("database")
+    release.add_argument("--master", default=None)
     ingest = sub.add_parser("ingest")
     ingest.add_argument("inbox")
     ingest.add_argument("lake")
@@ -88,6 +95,12 @@ def main(argv: list[str] | None = None) -> None:
         done = delivery_jobs.deliver_month(spark, args.data, args.lake, args.year, args.month, args.inbox)
         done.report.show(truncate=False)
         raise SystemExit(int(done.failed))
+    if args.command == "release":
+        released = release_jobs.release_marts(spark, args.data, args.database)
+        released.report.orderBy("table_name", "year", "month").show(1000, truncate=False)
+        if released.missing_scores:
+            print(f"warning: {released.missing_scores} rows without a delay risk score")
+        raise SystemExit(int(released.failed))
     if args.command == "ingest":
         accounts = landing_jobs.load_inbox(spark, args.inbox, args.lake)
         accounts.orderBy("path").show(1000, truncate=False)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerowx import tables
+from aerowx.functions.measures import text_date
 from aerowx.operators import marts, staging
 from aerowx.session import run_folder
 from aerowx.sinks.tables import publish_table, publish_view, read_stored, replace_partitions
@@ -129,11 +130,20 @@ def publish_staging_views(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def fact_of(flights: DataFrame, stg_weather_df: DataFrame, airports: DataFrame) -> DataFrame:
+    """The fact of some landed flights; only weather of their dates is summarised."""
+    staged = staging.stg_flights(flights)
+    # One short row for each calendar date, whatever the number of flights.
+    dates = F.broadcast(staged.select(text_date(F.col("flight_date")).alias("observation_date")).distinct())
+    near = stg_weather_df.join(dates, "observation_date", "left_semi").select(stg_weather_df.columns)
+    return marts.fct_delay_weather(staged, marts.daily_weather(staging.map_station_codes(near, airports)))
+
+
 def refresh_fact_month(spark: SparkSession, root: str, fact_path: str, year: str, month: str) -> str:
     """Rebuild one (year, month) partition of a stored fact from the landed
     tables, also when nothing is left of it; other partitions are not rewritten.  Idempotent."""
     flights = tables.flights(spark, root).filter((F.col("year") == year) & (F.col("month") == month))
-    fct = marts.fct_delay_weather(staging.stg_flights(flights), mapped_daily_weather(spark, root))
+    fct = fact_of(flights, staged_weather(spark, root), tables.airports(spark, root))
     publish_table(fct.drop("year", "month"), f"{fact_path}/year={year}/month={month}")
     return fact_path
 

@@ -50,6 +50,21 @@ def register_partition(spark: SparkSession, name: str, values: dict, location: s
     spark.catalog.refreshTable(name)
 
 
+def point_partition(spark: SparkSession, name: str, values: dict, location: str) -> None:
+    """Make a partition of a table read another folder from now on; its old folder stays."""
+    spec = ", ".join(f"{k} = {_literal(v)}" for k, v in values.items())
+    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION {_literal(location)}")
+    spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION {_literal(location)}")
+    spark.catalog.refreshTable(name)
+
+
+def point_table(spark: SparkSession, name: str, schema: T.StructType, location: str) -> None:
+    """Make an undivided Parquet table read another folder from now on; its old folder stays."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema, [])}) USING parquet LOCATION {_literal(location)}")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
+    spark.catalog.refreshTable(name)
+
+
 def partitions_with_counts(spark: SparkSession, name: str, keys: list[str]) -> DataFrame:
     """Row count of every registered partition, read through the table."""
     return spark.table(name).groupBy(*keys).count()
