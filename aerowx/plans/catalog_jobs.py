@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from aerowx.schemas import FLIGHT_SOURCE_SCHEMA, WEATHER_RECORD_SCHEMA, WEATHER_SCHEMA
 from aerowx.sinks import catalog
-from aerowx.sources import files
+from aerowx.sinks.tables import publish_view
+from aerowx.sources import discovery, files
 
 
 def table_name(prefix: str) -> str:
@@ -58,3 +59,17 @@ def attach_weather_day(spark: SparkSession, table_root: str, folder: str, year:
     return (spark.table(name)
             .filter((F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day))
             .select(*WEATHER_SCHEMA.fieldNames()))
+
+
+def landed_schema_report(spark: SparkSession, roots: dict[str, tuple[str, str]]) -> DataFrame:
+    """Columns of landed folders and what changed between deliveries.
+
+    ``roots`` names for each table its folder and the kind of its files ('csv' or
+    'json').  Each table becomes a view ``landed_<name>`` that has every column found."""
+    report = None
+    for name, (root, kind) in roots.items():
+        found = discovery.landed_schema(spark, root, kind)
+        publish_view(discovery.read_landed(spark, root, kind, found), f"landed_{name}")
+        part = found.select(F.lit(name).alias("table_name"), "*")
+        report = part if report is None else report.unionByName(part)
+    return report
