@@ -31,6 +31,7 @@ columns are not read.
 from __future__ import annotations
 
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,8 @@ PERCENT = 75
 GROUP = 8
 HASH_BITS = 44
 DOC_SLICE = 1 << (64 - HASH_BITS)
+#: Bytes of text that are cut into shingles at a time, and hashes that segments are made of at a time.
+SLICE, STEP = 1 << 22, 1 << 20
 #: Cells that a set's hashes are counted in, for a lower bound of how much two sets differ.
 CELLS = 128
 #: Sets of one group that a task compares with as many others.
@@ -100,27 +103,31 @@ def keep_one_of_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     return left.join(again, same, "left_anti").union(docs.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
+def _shingles(texts: b.Texts, first: int, last: int) -> np.ndarray:
+    """Distinct shingle hashes of some texts in order, each below the number of its text."""
+    at = texts.starts[first]
+    begin, _, hashes = words(texts.data[at : texts.ends[last - 1] + 1], fold=LOWER)
+    heads, tails = np.searchsorted(begin, texts.starts[first:last] - at), np.searchsorted(begin, texts.ends[first:last] - at)
+    size = np.where(tails - heads >= SHINGLE, tails - heads - SHINGLE + 1, 0)
+    short = np.flatnonzero((size == 0) & (tails > heads))
+    value = np.concatenate([grams(hashes, SHINGLE)[expand(heads, size)], range_hashes(hashes, heads[short], tails[short])])
+    keys = np.concatenate([np.repeat(np.arange(last - first), size), short]).astype(U) << U(HASH_BITS) | value >> U(64 - HASH_BITS)
+    keys.sort()
+    return keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
+
+
 class _Sets:
     """Sorted shingle hashes of every text of a bucket, end to end."""
 
     def __init__(self, texts: b.Texts):
-        begin, _, hashes = words(texts.data, fold=LOWER)
-        heads, tails = np.searchsorted(begin, texts.starts), np.searchsorted(begin, texts.ends)
-        size = np.where(tails - heads >= SHINGLE, tails - heads - SHINGLE + 1, 0)
-        doc, value = np.repeat(np.arange(len(heads)), size), grams(hashes, SHINGLE)[expand(heads, size)]
-        short = np.flatnonzero((size == 0) & (tails > heads))
-        doc = np.concatenate([doc, short])
-        value = np.concatenate([value, range_hashes(hashes, heads[short], tails[short])]) >> U(64 - HASH_BITS)
-        parts = []
-        for first in range(0, len(heads), DOC_SLICE):
-            here = slice(None) if len(heads) <= DOC_SLICE else (doc >= first) & (doc < first + DOC_SLICE)
-            keys = np.sort((doc[here] - first).astype(U) << U(HASH_BITS) | value[here])
-            fresh = np.ones(len(keys), bool)
-            fresh[1:] = keys[1:] != keys[:-1]
-            keys = keys[fresh]
-            parts.append(((keys >> U(HASH_BITS)).astype(np.int64) + first, keys & U((1 << HASH_BITS) - 1)))
-        doc, self.value = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (doc, value)
-        self.bounds = np.searchsorted(doc, np.arange(len(heads) + 1))
+        sizes, values = [np.zeros(0, np.int64)], [np.zeros(0, U)]
+        limits = [np.searchsorted(texts.ends, np.arange(0, len(texts.data), SLICE)), np.arange(0, len(texts), DOC_SLICE), [len(texts)]]
+        for first, last in pairwise(np.unique(np.concatenate(limits)).astype(np.int64)):
+            keys = _shingles(texts, first, last)
+            sizes.append(np.bincount((keys >> U(HASH_BITS)).astype(np.int64), minlength=last - first))
+            values.append(keys & U((1 << HASH_BITS) - 1))
+        self.value = np.concatenate(values)
+        self.bounds = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
         self.size = np.diff(self.bounds)
         self.sums = np.concatenate([np.zeros(1, U), np.cumsum(mix(self.value + U(1)), dtype=U)])
         #: The same number for the same set, in whatever bucket.
@@ -130,10 +137,13 @@ class _Sets:
         return self.value[self.bounds[i] : self.bounds[i + 1]]
 
     def sketches(self) -> list[bytes]:
-        """How many hashes of each set fall into each of CELLS equal parts of their range, 255 at most."""
-        cell = np.repeat(np.arange(len(self.size)) * CELLS, self.size) + (self.value * U(CELLS) >> U(HASH_BITS)).astype(np.int64)
-        counts = np.minimum(np.bincount(cell, minlength=len(self.size) * CELLS), 255).astype(np.uint8).tobytes()
-        return [counts[i : i + CELLS] for i in range(0, len(counts), CELLS)]
+        """For each of CELLS equal parts of the hashes' range, how many of a set's hashes fall into it, 255 at most; then a byte of their sum."""
+        cell = np.repeat(np.arange(len(self.size)) * CELLS, self.size)
+        cell += (self.value * U(CELLS) >> U(HASH_BITS)).astype(np.int64)
+        counts = np.bincount(cell, minlength=len(self.size) * CELLS)
+        checks = np.diff(self.sums[np.concatenate([[0], np.cumsum(counts)])]) >> U(56)
+        both = np.stack([np.minimum(counts, 255).reshape(-1, CELLS), checks.reshape(-1, CELLS)], axis=1).astype(np.uint8).tobytes()
+        return [both[i : i + 2 * CELLS] for i in range(0, len(both), 2 * CELLS)]
 
     def distinct(self) -> np.ndarray:
         """One document for each set that is not empty."""
@@ -155,15 +165,19 @@ class _Sets:
         size = self.size[doc]
         looks = (size + partner) * (100 - percent) // (100 + percent) + 1
         parts = np.where(band <= 64, band * 64, band // 2)
-        at = expand(self.bounds[doc], size)
-        entry = np.repeat(np.arange(len(doc)), size)
-        segment = self.value[at] * parts[entry].astype(U) >> U(HASH_BITS)
-        fresh = np.ones(len(at), bool)
-        fresh[1:] = (segment[1:] != segment[:-1]) | (entry[1:] != entry[:-1])
-        first = np.flatnonzero(fresh)
-        last = np.append(first[1:], len(at)) - 1
-        entry = entry[first]
-        signature = mix(self.sums[at[last] + 1] - self.sums[at[first]] + mix(segment[first] * U(64) + np.log2(band[entry]).astype(U)))
+        entries, signatures = [np.zeros(0, np.int64)], [np.zeros(0, U)]
+        for first, last in pairwise(np.unique(np.concatenate([np.searchsorted(np.cumsum(size), np.arange(0, size.sum(), STEP)), [len(doc)]])).astype(np.int64)):
+            here = slice(first, last)
+            at = expand(self.bounds[doc[here]], size[here])
+            entry = np.repeat(np.arange(first, last), size[here])
+            segment = self.value[at] * parts[entry].astype(U) >> U(HASH_BITS)
+            fresh = np.ones(len(at), bool)
+            fresh[1:] = (segment[1:] != segment[:-1]) | (entry[1:] != entry[:-1])
+            start = np.flatnonzero(fresh)
+            stop = np.append(start[1:], len(at)) - 1
+            entries.append(entry[start])
+            signatures.append(mix(self.sums[at[stop] + 1] - self.sums[at[start]] + mix(segment[start] * U(64) + np.log2(band[entries[-1]]).astype(U))))
+        entry, signature = np.concatenate(entries), np.concatenate(signatures)
         # Should a set fall into too few segments, the empty ones count too; all such sets of a band share one signature.
         few = np.flatnonzero(np.bincount(entry, minlength=len(doc)) < looks)
         entry, signature = np.concatenate([entry, few]), np.concatenate([signature, mix(band[few].astype(U))])
@@ -338,13 +352,16 @@ def _between_classes(found: DataFrame, roots: DataFrame, percent: int, nearest:
 def _may_link(table: pa.Table, percent: int, nearest: bool) -> pa.Table:
     """Pairs of an asking set and one of another class whose counts differ by no more than those of similar sets can."""
     node, root, size, asks = (table[c].to_numpy() for c in ("node", "root", "size", "asks"))
-    counts = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, CELLS)
+    counts, checks = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, 2, CELLS).transpose(1, 0, 2)
     asking, asked, pairs = np.flatnonzero(asks), np.flatnonzero(~asks), [np.zeros((2, 0), np.int64)]
-    theirs = counts[asked]
+    theirs, their_checks = counts[asked], checks[asked]
     step = max(1, (1 << 24) // (max(1, len(asked)) * CELLS))
     for at in range(0, len(asking), step):
         rows = asking[at : at + step]
-        apart = (np.maximum(counts[rows, None], theirs) - np.minimum(counts[rows, None], theirs)).sum(axis=2, dtype=np.int64)
+        apart = np.maximum(counts[rows, None], theirs) - np.minimum(counts[rows, None], theirs)
+        # As many hashes, but not the same ones: at least one on either side is missing on the other.
+        apart += 2 * ((apart == 0) & (checks[rows, None] != their_checks) & (theirs < 255)).view(np.uint8)
+        apart = apart.sum(axis=2, dtype=np.int64)
         both = size[rows, None] + size[asked]
         near = (apart * (100 + percent) <= (100 - percent) * both) & (root[rows, None] != root[asked])
         if nearest:
