@@ -68,10 +68,10 @@ def _segments(turn: Column, template: Template) -> Column:
 
 
 def read_back(formatted: DataFrame, template: Template = Template()) -> DataFrame:
-    """Columns conv_id, turns (role, text), loss_texts and formatted, read from formatted segments alone."""
+    """Columns conv_id, turns (role, text), loss_texts and formatted, read from formatted segments alone; well_formed is handed on."""
     quoted = "".join("\\" + c if not c.isalnum() and c != "_" and ord(c) > 32 else c for c in template.opening)
     whole = F.array_join(F.transform("segments", lambda s: s["text"]), "")
-    parts = formatted.select("conv_id", "segments", whole.alias("formatted"))
+    parts = formatted.select("conv_id", "segments", "well_formed", whole.alias("formatted"))
     cut = F.split("formatted", quoted)
     written = F.slice(cut, F.lit(2), F.size(cut) - 1)
     ending = len(template.closing + template.after_turn)
@@ -82,15 +82,15 @@ def read_back(formatted: DataFrame, template: Template = Template()) -> DataFram
         return F.struct(F.url_decode(head).alias("role"), unescape(body).alias("text"))
 
     loss = F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: unescape(s["text"]))
-    return parts.select("conv_id", F.transform(written, turn).alias("turns"), loss.alias("loss_texts"), "formatted")
+    return parts.select("conv_id", F.transform(written, turn).alias("turns"), loss.alias("loss_texts"), "formatted", "well_formed")
 
 
 def chat_digests(conversations: DataFrame, template: Template = Template()) -> DataFrame:
-    """Sizes and hashes of every formatted conversation, as read back from its text."""
+    """Sizes and hashes of every formatted conversation, as read back from its text, and whether its roles take turns as they should."""
     formatted = format_chats(conversations, template)
     said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     loss = F.array_join("loss_texts", "")
     return read_back(formatted, template).select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"),
+        F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"), "well_formed",
     )

@@ -97,8 +97,8 @@ def keep_one_of_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     first = members.where("root is not null").groupBy("root").agg(F.min("row").alias("first"))
     members = members.join(first, "root", "left").withColumn("stays", F.col("root").isNull() | F.col("row").eqNullSafe(F.col("first")))
     rows = members.groupBy("row.id", "row.content", "stays").agg(F.count("*").alias("rows")).checkpoint()
-    gone, again = b.lookup(rows.where("not stays").select("id", "content")), b.lookup(rows.where("stays and rows > 1").select("id", "content"))
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (b.digest("text") == F.col("content"))
+    gone, again = (b.lookup(rows.where(which).select("id", "content").toDF("id of row", "digest of row")) for which in ("not stays", "stays and rows > 1"))
+    same = F.col("doc_id").eqNullSafe(F.col("`id of row`")) & (b.digest("text") == F.col("`digest of row`"))
     left = docs.join(gone, same, "left_anti")
     return left.join(again, same, "left_anti").union(docs.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 

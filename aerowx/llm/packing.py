@@ -29,7 +29,6 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, functions as F
 
 LENGTH = 1024
@@ -41,8 +40,10 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 @cache
-def encoder(folder: str) -> tiktoken.Encoding:
+def encoder(folder: str):
     """The byte-level vocabulary of 50,257 ids in the given folder; it encodes as that of byte_bpe_50k.json."""
+    import tiktoken  # only packing needs it
+
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
     return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})

@@ -100,6 +100,8 @@ def test_rows_that_share_an_id_or_have_none_are_dropped_by_their_own_text(spark)
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = {tuple(r) for r in keep_one_of_each(docs).collect()}
     assert kept == {rows[0], rows[2], rows[4], rows[5], rows[6]}
+    clashing = docs.selectExpr("*", "'x' id", "'y' content", "'z' stays", "1 rows")
+    assert {tuple(r)[:2] for r in keep_one_of_each(clashing).collect()} == kept
     benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
     assert {tuple(r) for r in drop_leaks(docs, benchmark).collect()} == {rows[2], rows[4], rows[5], rows[6]}
 
@@ -137,6 +139,7 @@ def test_chats_read_back(spark):
     assert got[1]["turns_sha256"] == hashlib.sha256(f"user\n{forged}\nassistant\n{forged}\n".encode()).hexdigest()
     assert got[1]["loss_sha256"] == hashlib.sha256(forged.encode()).hexdigest()
     assert (got[2]["n_turns"], got[2]["loss_chars"]) == (2, 0)
+    assert {i: r["well_formed"] for i, r in got.items()} == {1: True, 2: False, None: True}
     assert {r["conv_id"]: r["well_formed"] for r in format_chats(table).collect()} == {1: True, 2: False, None: True}
 
 
