@@ -87,12 +87,6 @@ OBSERVATION_PROPERTIES = T.StructType([
     T.StructField("rawMessage", T.StringType()),
 ])
 
-# Default station list of the daily loader when no station table is given:
-# four-letter ICAO ids of 20 large US airports.
-DEFAULT_STATIONS = [
-    "KJFK", "KLAX", "KORD", "KATL", "KDFW", "KDEN", "KSFO", "KSEA", "KLAS", "KMCO",
-    "KEWR", "KPHX", "KIAH", "KMIA", "KBOS", "KMSP", "KDTW", "KPHL", "KLGA", "KBWI",
-]
 
 # Observations asked for per station-day; the payload is not paged.
 OBSERVATION_LIMIT = 500

@@ -4,10 +4,8 @@ The stream stages each landed observation as ``stg_weather`` does.  A row
 counts when it was landed at most ``allowed_lateness_days`` after the date
 it carries; later rows go to a side output (an exactly-once file sink) and
 never touch the summary.  Counting rows feed a stateful streaming
-aggregate keyed by (station, observation day); its event-time watermark
-trails the newest day seen by more than the allowed lateness, so no
-counting row is ever dropped, while the state of days that can no longer
-change is evicted.  Each micro-batch's updated days are stored under the
+aggregate keyed by (station, observation day), whose state is one row for
+each such day.  Each micro-batch's updated days are stored under the
 batch id, and the current summary is the latest version of every day.
 """
 

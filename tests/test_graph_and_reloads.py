@@ -29,7 +29,7 @@ def test_only_plain_numbers_are_read(spark):
 def _copy(source: str, folder: str) -> str:
     for name in os.listdir(source):
         if name.split(".")[0] in ("flights", "weather", "airports", "stations"):
-            shutil.copy(os.path.join(source, name), folder)
+            shutil.copyfile(os.path.join(source, name), os.path.join(folder, name))  # not the file's mode: it may be read-only
     return str(folder)
 
 
