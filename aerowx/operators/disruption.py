@@ -20,6 +20,12 @@ def is_bad_day() -> Column:
     return (F.col("wind_severity_score") >= BAD_RANK) | (F.col("visibility_severity_score") >= BAD_RANK)
 
 
+def day_weather(daily: DataFrame, airport: str) -> DataFrame:
+    """Whether each flight_date was 'good' or 'bad' at each airport, whose column is given its name."""
+    weather = F.when(is_bad_day(), "bad").otherwise("good").alias("weather")
+    return daily.select(F.col("airport_code").alias(airport), F.col("observation_date").alias("flight_date"), weather)
+
+
 def bad_weather_spells(flights: DataFrame, daily: DataFrame) -> DataFrame:
     """Longest runs of consecutive bad days of each airport, with the cancellations
     and delays of flights from it during each and on the day after.
@@ -68,11 +74,9 @@ def delay_chains(legs: DataFrame, partitions: int | None = None) -> DataFrame:
 def delay_chain_sources(legs: DataFrame, daily: DataFrame, partitions: int | None = None) -> DataFrame:
     """Chains of late legs by the airport where they began and the weather there:
     their number, and the legs and minutes of delay that followed."""
-    weather = F.when(is_bad_day(), "bad").otherwise("good").alias("weather")
-    known = daily.select(F.col("airport_code").alias("source_airport"), F.col("observation_date").alias("flight_date"), weather)
     begun = delay_chains(legs, partitions).groupBy("source_airport", "flight_date").agg(
         F.count("*").alias("chains"), F.sum(F.col("legs") - 1).alias("onward_legs"), F.sum("onward_delay_minutes").alias("onward_delay_minutes"), F.max("legs").alias("longest_chain"))
-    found = begun.join(known, ["source_airport", "flight_date"], "left").groupBy("source_airport", F.coalesce("weather", F.lit("unknown")).alias("weather"))
+    found = begun.join(day_weather(daily, "source_airport"), ["source_airport", "flight_date"], "left").groupBy("source_airport", F.coalesce("weather", F.lit("unknown")).alias("weather"))
     return found.agg(*(F.sum(c).alias(c) for c in ("chains", "onward_legs", "onward_delay_minutes")), F.max("longest_chain").cast("int").alias("longest_chain"))
 
 

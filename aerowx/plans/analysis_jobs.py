@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerowx import tables
-from aerowx.operators import asof, disruption, graph, learn, sequences
+from aerowx.operators import asof, connections, disruption, graph, learn, like_for_like, sequences
 from aerowx.plans.models import fact, mapped_daily_weather, staged_flights, staged_weather
 
 
@@ -56,3 +56,13 @@ def delay_chain_sources(spark: SparkSession, root: str) -> DataFrame:
 def strongest_weather_conditions(spark: SparkSession, root: str) -> DataFrame:
     phenomena = disruption.reported_phenomena(tables.weather(spark, root), tables.airports(spark, root))
     return disruption.strongest_weather_conditions(staged_flights(spark, root), mapped_daily_weather(spark, root), phenomena)
+
+
+def layover_risk_by_hub(spark: SparkSession, root: str) -> DataFrame:
+    """How often connections fail at each airport, by weather and layover."""
+    return connections.layover_risk_by_hub(tables.read_table(spark, root, "aircraft_legs"), mapped_daily_weather(spark, root))
+
+
+def carrier_delay_like_for_like(spark: SparkSession, root: str) -> DataFrame:
+    """Carriers' arrival delays as if all flew from the same airports on the same days."""
+    return like_for_like.carrier_delay_like_for_like(fact(spark, root))

@@ -19,14 +19,15 @@ from aerowx.operators.staging import stg_weather
 from aerowx.schemas import WEATHER_SCHEMA
 
 
-def _partition_date() -> F.Column:
+def partition_date() -> F.Column:
+    """Date of the folder that a reading was landed in."""
     return F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))
 
 
 def staged_with_lateness(weather: DataFrame) -> DataFrame:
     """Staged observations with the days between landing and observation."""
     return (stg_weather(weather)
-            .withColumn("partition_date", _partition_date())
+            .withColumn("partition_date", partition_date())
             .withColumn("days_late", F.datediff("partition_date", "observation_date")))
 
 
