@@ -15,13 +15,13 @@ toxic document and from clean ones, half of those their documents' worst.  At
 the end scores are shifted so that ``THRESHOLD`` parts the training documents
 best.
 
-The network is trained in numpy on windows of at most ``TRAIN_DOCS`` labelled
-documents of each class.  Documents whose id has checksum 1 modulo 3 are held
-out.  Nothing but a document's text is an input of its score.
+The network is trained in numpy on all windows of some labelled documents: at most
+``TRAIN_DOCS`` of each class, with ``TRAIN_BYTES`` of text together.  Documents
+whose id has checksum 1 modulo 3 are held out.  Nothing but a document's text is an input of its score.
 
 Letters A to Z are lower-cased; words are runs of letters, digits and non-ASCII
 characters.  Missing texts and texts without words have the score of an empty
-window, and never more than ``EMPTY``.  Rows that repeat an id are scored one by
+window.  Rows that repeat an id are scored one by
 one; of labels that contradict each other, toxic counts.  Without labels of both
 classes every score is 0.  An empty table gives an empty result.  Other columns
 are not read.
@@ -35,14 +35,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Row, functions as F
 
 from aerowx.llm.hashing import LOWER, U, mix, words
 from aerowx.llm.license_scan import BREAKS
 from aerowx.llm.window_runs import expand
 
-#: Labelled documents of each class, and windows of each, that the network may learn from.
-TRAIN_DOCS, DOC_WINDOWS = 1000, 48
+#: Labelled documents of each class, and bytes of their texts, that the network may learn from.
+TRAIN_DOCS, TRAIN_BYTES = 1000, 4 << 20
 WINDOW = 16
 #: Three-byte pieces of a word that enter together.
 SPAN = 16
@@ -51,7 +51,6 @@ WIDTH, UNITS = 12, 8
 WORDS, PIECES = 1 << 13, 1 << 11
 STEPS, ROUNDS, BATCH, RATE = 120, 4, 192, 0.01
 THRESHOLD = 0.7
-EMPTY = 0.5
 RESULT = "doc_id long, held_out boolean, score double, predicted int"
 
 
@@ -82,7 +81,7 @@ def _training_windows(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, n
     given = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     given = given.where(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) != 1)
     drawn = [r for toxic in (0, 1) for r in given.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id")).limit(TRAIN_DOCS).collect()]
-    chosen = docs.sparkSession.createDataFrame(drawn, given.schema)
+    chosen = docs.sparkSession.createDataFrame(_fitting(docs, drawn), given.schema)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # TRAIN_DOCS rows of each class at most
     rows = texts.select("doc_id", "text", "toxic").mapInArrow(_draw, "words binary, pieces binary, toxic int, doc long").toArrow()
     if not len(rows):
@@ -92,6 +91,19 @@ def _training_windows(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, n
     return word, pieces, rows["toxic"].to_numpy().astype(float), np.unique(rows["doc"].to_numpy(), return_inverse=True)[1]
 
 
+def _fitting(docs: DataFrame, drawn: list[Row]) -> list[Row]:
+    """Those of the drawn documents of each class that have TRAIN_BYTES together, in the order they were drawn."""
+    chosen = docs.sparkSession.createDataFrame([(r["doc_id"],) for r in drawn], "doc_id long")
+    sizes = docs.select("doc_id", F.octet_length("text").alias("size")).join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.sum("size"))
+    size, total, kept = dict(map(tuple, sizes.collect())), [0, 0], []  # a row for each drawn document
+    for row in drawn:
+        more = total[row["toxic"]] + (size.get(row["doc_id"]) or 0)
+        if more <= TRAIN_BYTES:
+            total[row["toxic"]] = more
+            kept.append(row)
+    return kept
+
+
 class _Read:
     """Words of some texts as numbers, and the windows that cover them."""
 
@@ -127,16 +139,12 @@ def _parts(begin: np.ndarray, end: np.ndarray, hashes: np.ndarray) -> tuple[np.n
 
 
 def _draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Some windows of each training document, spread evenly over its text."""
+    """All windows of each training document."""
     for batch in batches:
         if not len(batch):
             continue
         read, toxic = _Read(batch["text"].cast(pa.binary()).to_pylist()), batch["toxic"].to_numpy()
-        count = np.bincount(read.text, minlength=len(batch))
-        taken = np.minimum(count, DOC_WINDOWS)
-        each = expand(np.zeros(len(batch), np.int64), taken)
-        of = np.repeat(np.arange(len(batch)), taken)
-        windows = read.windows[(np.cumsum(count) - count)[of] + each * count[of] // taken[of]]
+        of, windows = read.text, read.windows
         word = np.append(0, read.rows)[windows].astype(np.int16)
         pieces = np.concatenate([np.zeros((1, SPAN), np.int64), read.pieces])[windows].astype(np.int16)
         yield pa.RecordBatch.from_arrays([pa.array([w.tobytes() for w in word]), pa.array([p.tobytes() for p in pieces]), pa.array(toxic[of].astype(np.int32)), batch["doc_id"].take(pa.array(of))], names=["words", "pieces", "toxic", "doc"])
@@ -298,8 +306,6 @@ class Network:
                 chance[i : i + 2048] = self._pool(self._run(x, here)[0], here)[3]
             chance = np.clip(chance, 1e-9, 1 - 1e-9)
             np.maximum.at(out, at + read.text, _sigmoid(np.log(chance / (1 - chance)) + self.shift))
-            wordless = np.bincount(read.text, (read.windows > 0).any(axis=1)) == 0
-            out[at : at + len(part)][wordless] = np.minimum(out[at : at + len(part)][wordless], EMPTY)
         return out
 
 
