@@ -28,3 +28,18 @@ def test_folders_and_files_do_not_grow_with_stations(spark, scratch_dir):
     land_weather(_readings(spark, range(290, 310), 2.0), out)
     back = files.scan_weather_json(spark, out).groupBy("station_id").agg(F.collect_list("temperature_c").alias("t")).collect()
     assert {r["station_id"]: r["t"] for r in back} == {f"K{i:03d}": [1.0 + (i >= 290)] * 2 for i in range(310)}
+
+
+def test_lines_of_one_archive_are_spread_over_tasks(spark):
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as z:
+        z.writestr("flights.csv", "a,b\n" + "".join(f"{i},x\n" for i in range(1000)))
+    found = spark.createDataFrame([("/in/ontime_2025_4.zip", packed.getvalue())], "path string, content binary")
+    kept = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = archives.archive_lines(found).filter("status = 'ok'").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", kept)
+    assert sum(r["count"] for r in tasks) == 1000
+    assert len(tasks) > 1 and max(r["count"] for r in tasks) < 500
