@@ -284,9 +284,13 @@ def cancellations_by_wind_severity(flights: DataFrame, daily: DataFrame) -> Data
 def flight_duplicate_summary(flights: DataFrame) -> DataFrame:
     """Total, distinct and repeated raw rows per landed month.
 
-    Distinct rows are found by an exact grouping over every column (NULLs
-    equal); repeats collapse in the map-side partial aggregate."""
-    per_row = flights.groupBy(*flights.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    Rows are the same when all their columns are (NULLs equal).  They are told
+    apart by SHA-256 over every column, so a task holds 32 bytes for each
+    distinct row instead of its text; repeats collapse before the shuffle."""
+    # JSON leaves missing values out, so no two different rows give the same text.
+    row = F.to_json(F.struct(*flights.columns))
+    per_row = (flights.select("year", "month", F.unhex(F.sha2(row, 256)).alias("_row"))
+               .groupBy("year", "month", "_row").agg(F.count(F.lit(1)).alias("_copies")))
     return (per_row.groupBy("year", "month")
             .agg(F.sum("_copies").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"))
             .withColumn("repeated_rows", F.col("total_rows") - F.col("distinct_rows")))

@@ -43,3 +43,13 @@ def test_lines_of_one_archive_are_spread_over_tasks(spark):
         spark.conf.set("spark.sql.adaptive.enabled", kept)
     assert sum(r["count"] for r in tasks) == 1000
     assert len(tasks) > 1 and max(r["count"] for r in tasks) < 500
+
+
+def test_repeated_rows_are_counted_without_holding_their_text(spark):
+    names = FLIGHTS_SCHEMA.fieldNames()
+    rows = [{"origin": "A"}, {"origin": "A"}, {"dest": "A"}, {"origin": ""}, {}, {}, {"origin": 'A","dest":"A'}]
+    flights = spark.createDataFrame([tuple({"year": "2025", "month": "03", **r}.get(c) for c in names) for r in rows], FLIGHTS_SCHEMA)
+    found = flight_duplicate_summary(flights)
+    assert [tuple(r) for r in found.collect()] == [("2025", "03", 7, 5, 2)]
+    keys = re.findall(r"Aggregate\(keys=\[([^\]]*)\]", found._jdf.queryExecution().executedPlan().toString())
+    assert keys and all(k.count("#") <= 3 for k in keys)
