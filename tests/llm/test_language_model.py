@@ -7,6 +7,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
+from aerowx.llm.context_mixing import Spelling, letter_counts
 from aerowx.llm.language_model import is_held_out, score_texts
 
 
@@ -75,6 +78,24 @@ def test_all_bytes_of_long_words_count(spark):
     assert all(math.isfinite(s) for s in scores.values())
 
 
+def test_letters_are_learnt_from_all_words():
+    """Weights follow the sums over all words, in whatever parts these come, and make the words likelier."""
+    draw = random.Random(7)
+    words = ["".join(draw.choices(("ka", "ro", "mi", "tes"), k=draw.randrange(1, 60))).encode() for _ in range(900)]
+    length, data = np.array([len(w) for w in words]), np.frombuffer(b"".join(words), np.uint8)
+    begin, kind = np.cumsum(length) - length, np.zeros(len(words), np.int64)
+    spelling = Spelling(letter_counts(data, begin, length, kind))
+    parts = [slice(0, 100), slice(100, 101), slice(101, 900)]
+    losses = []
+    for _ in range(4):
+        sums = spelling.sums(data, begin, length, kind)
+        assert (sums == sum(spelling.sums(data, begin[p], length[p], kind[p]) for p in parts)).all()
+        losses.append(sums[:, 0].sum())
+        spelling.learn(sums)
+    spelling.settle()
+    assert spelling.sums(data, begin, length, kind)[:, 0].sum() <= min(losses) * 1.001 < losses[0]
+
+
 def test_no_documents(spark):
     assert score_texts(spark.createDataFrame([], "doc_id long, text string, score string")).count() == 0
     assert score_texts(spark.createDataFrame([(10, "x y")] * 2 + [(None, None)], "doc_id long, text string")).count() == 3
