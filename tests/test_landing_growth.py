@@ -9,9 +9,10 @@ import zipfile
 
 from pyspark.sql import functions as F
 
+from aerowx.functions.payloads import with_outcome
 from aerowx.operators.reports import flight_duplicate_summary
 from aerowx.schemas import FLIGHTS_SCHEMA, WEATHER_SCHEMA
-from aerowx.sinks.landing import DAY_FILES, land_weather
+from aerowx.sinks.landing import DAY_FILES, flight_rows_from_fields, land_flights, land_weather
 from aerowx.sources import archives, files
 
 
@@ -45,6 +46,38 @@ def test_lines_of_one_archive_are_spread_over_tasks(spark):
     assert len(tasks) > 1 and max(r["count"] for r in tasks) < 500
 
 
+def test_landed_files_do_not_grow_with_tasks_times_archives(spark, scratch_dir):
+    rows = []
+    for k in range(6):
+        packed = io.BytesIO()
+        with zipfile.ZipFile(packed, "w") as z:
+            z.writestr(f"flights_{k}.csv", "a,b\n" + "".join(f'{i},"x"\n' for i in range(400)))
+        rows.append((f"/in/feed{k}/ontime_2025_4.zip", packed.getvalue()))
+    found = spark.createDataFrame(rows, "path string, content binary")
+    names = ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")
+    kept = {c: spark.conf.get(c) for c in names}
+    for name, value in zip(names, ("false", "64")):
+        spark.conf.set(name, value)
+    try:
+        land_flights(flight_rows_from_fields(archives.extracted_rows(archives.archive_lines(found))), scratch_dir)
+    finally:
+        for name, value in kept.items():
+            spark.conf.set(name, value)
+    assert len(glob.glob(f"{scratch_dir}/year=2025/month=04/member=*/*.csv")) <= 6 * archives.PARTS
+    assert files.scan_flights_csv(spark, scratch_dir).count() == 2400
+
+
+def test_texts_are_parsed_once(spark):
+    """However many fields are taken from a line, or tests are made on a payload."""
+    lines = spark.createDataFrame([("/in/ontime_2025_4.zip", "m", "ok", "1,2")], "path string, member string, status string, line string")
+    landed = flight_rows_from_fields(archives.extracted_rows(lines))
+    assert landed._jdf.queryExecution().optimizedPlan().toString().count("from_csv(") == 1
+    bodies = spark.createDataFrame([(200, '{"features": [{}]}')], "status_code int, body string")
+    good = with_outcome(bodies).filter("_outcome = 'success'").select("body")
+    assert good.count() == 1
+    assert good._jdf.queryExecution().optimizedPlan().toString().count("parseJson(") == 1
+
+
 def test_repeated_rows_are_counted_without_holding_their_text(spark):
     names = FLIGHTS_SCHEMA.fieldNames()
     rows = [{"origin": "A"}, {"origin": "A"}, {"dest": "A"}, {"origin": ""}, {}, {}, {"origin": 'A","dest":"A'}]
