@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 
+from aerowx.llm import context_mixing
 from aerowx.llm.context_mixing import Spelling, letter_counts
 from aerowx.llm.language_model import is_held_out, score_texts
 
@@ -96,6 +97,19 @@ def test_letters_are_learnt_from_all_words():
     assert spelling.sums(data, begin, length, kind)[:, 0].sum() <= min(losses) * 1.001 < losses[0]
 
 
+def test_equal_letters_are_worked_out_once(monkeypatch):
+    """Words that share what contexts see cost no more than one of them, and count as often as they come."""
+    length, data = np.full(50, 6), np.frombuffer(b"karomi" * 50, np.uint8)
+    begin, kind, seen, bits = np.arange(50) * 6, np.zeros(50, np.int64), [], context_mixing._bits
+    monkeypatch.setattr(context_mixing, "_bits", lambda letters: seen.append(len(letters)) or bits(letters))
+    counts = letter_counts(data, begin, length, kind)
+    spelling = Spelling(counts)
+    assert (counts == 50 * letter_counts(data, begin[:1], length[:1], kind[:1])).all()
+    assert (spelling.sums(data, begin, length, kind) == 50 * spelling.sums(data, begin[:1], length[:1], kind[:1])).all()
+    assert len(set(spelling.log_chances(data, begin, length, kind))) == 1
+    assert seen == [7] * 5
+
+
 def test_no_documents(spark):
     assert score_texts(spark.createDataFrame([], "doc_id long, text string, score string")).count() == 0
     assert score_texts(spark.createDataFrame([(10, "x y")] * 2 + [(None, None)], "doc_id long, text string")).count() == 3
